@@ -13,7 +13,7 @@ from claimflow.functions.numbers import to_int
 from claimflow.operators.columns import drop_incomplete
 from claimflow.operators.keyed import key_condition
 from claimflow.plans.silver import silver_batch, typed_claims
-from claimflow.sources.tables import read_table
+from claimflow.sources.tables import materialize, read_table
 
 
 def date_features(df: DataFrame) -> dict:
@@ -24,15 +24,16 @@ def date_features(df: DataFrame) -> dict:
     }
 
 
-def claim_features(silver: DataFrame) -> DataFrame:
+def claim_features(silver: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Feature rows: the claim fields without dates, then the weekend flag, tenure and age.
 
-    Rows with a NULL or NaN in any output column are dropped. Works unchanged on
-    a batch or a streaming DataFrame.
+    Rows with a NULL or NaN in any feature column are dropped. Columns in
+    ``carry`` (such as a commit version) ride along last. Works unchanged on a
+    batch or a streaming DataFrame.
     """
     derived = silver.withColumns(date_features(silver))
-    out = derived.select(*claims.FEATURE_TABLE_COLUMNS)
-    return drop_incomplete(out)
+    out = derived.select(*claims.FEATURE_TABLE_COLUMNS, *carry)
+    return drop_incomplete(out, subset=claims.FEATURE_TABLE_COLUMNS)
 
 
 def labeled_claim_features(silver: DataFrame, response_text: DataFrame) -> DataFrame:
@@ -109,11 +110,12 @@ def response_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_set_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return training_set(response_batch(spark, folder), features_batch(spark, folder))
+    """The stored training table: written whole, then read back for fitting."""
+    return materialize(training_set(response_batch(spark, folder), features_batch(spark, folder)))
 
 
 def training_set_all_labels_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return training_set(response_batch(spark, folder), features_batch(spark, folder), keep_unmatched=True)
+    return materialize(training_set(response_batch(spark, folder), features_batch(spark, folder), keep_unmatched=True))
 
 
 def lookup_missing_batch(spark: SparkSession, folder: str) -> DataFrame:

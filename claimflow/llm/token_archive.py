@@ -103,14 +103,14 @@ def count_ids(df: DataFrame, encode: Encoder, text: str = "text") -> DataFrame:
     return df.select(text).mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _blocks(code: Code, ids: np.ndarray, sizes: np.ndarray, doc: np.ndarray, null: np.ndarray) -> Iterator[bytes]:
+def make_blocks(code: Code, ids: np.ndarray, sizes: np.ndarray, doc: np.ndarray, null: np.ndarray, size: int = BLOCK_IDS) -> Iterator[bytes]:
     """The blocks of some documents; one too long for a block goes on in the next."""
     ends = np.cumsum(sizes)
     starts = ends - sizes
-    for at in range(0, max(len(ids), 1), BLOCK_IDS):
-        stop = at + BLOCK_IDS
+    for at in range(0, max(len(ids), 1), size):
+        stop = at + size
         a = int(np.searchsorted(starts, at, "left"))
-        goes_on = a > 0 and ends[a - 1] > at
+        goes_on = bool(a > 0 and ends[a - 1] > at)
         a -= goes_on
         b = len(sizes) if stop >= len(ids) else int(np.searchsorted(starts, stop, "left"))
         here = np.minimum(ends[a:b], stop) - np.maximum(starts[a:b], at)
@@ -144,7 +144,7 @@ def write_archive(df: DataFrame, encode: Encoder, folder: str, doc_id: str = "do
                 n_bytes += out.write(MAGIC + struct.pack("<I", len(head)) + head)
             sizes, ids = encode(batch.column("text"))
             doc = batch.column("doc_id")
-            for block in _blocks(code, ids, sizes, doc.fill_null(0).to_numpy(), doc.is_null().to_numpy(zero_copy_only=False)):
+            for block in make_blocks(code, ids, sizes, doc.fill_null(0).to_numpy(), doc.is_null().to_numpy(zero_copy_only=False)):
                 n_bytes += out.write(block)
             n_docs, n_ids = n_docs + batch.num_rows, n_ids + len(ids)
         if out is not None:

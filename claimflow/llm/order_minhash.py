@@ -95,27 +95,28 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda p: F.lower(F.hex(p))), "")
 
 
-def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Add ``next``, a struct of the columns of the row that follows in descending order of a whole number.
+def with_next(df: DataFrame, key: str, derived: dict[str, Column]) -> DataFrame:
+    """Add the derived columns, and ``next``, a struct of all columns of the row that follows.
 
-    The last row is followed by the first. Rows are dealt to ranges of the key, so
-    that no task sees them all; only the first row of each range is looked up from
-    the range before. Rows of the same key follow each other by their columns.
+    Rows follow each other in descending order of a whole number, the first after the
+    last. They are dealt to ranges of the key, so that no task sees them all; only the
+    first row of each range is looked up from the range before. Rows of the same key
+    follow each other by their columns.
     """
     ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = sorted(set(df.approxQuantile(key, [i / ranges for i in range(1, ranges)], 0.25 / ranges)))
     keyed = df.withColumn("_key", F.coalesce(F.col(key).cast("bigint"), F.lit(-(2**63)))).withColumn("_at", F.col("_key").cast("double"))
     splits = [float("-inf"), *edges, float("inf")]
     dealt = Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(keyed).drop("_at")
-    follower = F.struct(*columns)
-    order = F.struct("_key", follower)
-    top = dealt.groupBy("_range").agg(F.max("_key").alias("_key"))
-    heads = dealt.join(top, ["_range", "_key"]).groupBy("_range").agg(F.max(follower).alias("_head"))
-    down = Window.orderBy(F.desc("_range"))  # over one row per range
+    own = F.struct(*df.columns)
+    top = dealt.groupBy("_range").agg(F.max("_key").alias("_key"))  # two numbers for each range
+    heads = dealt.join(F.broadcast(top), ["_range", "_key"]).groupBy("_range").agg(F.max(own).alias("_row"))
+    heads = heads.select("_range", "_row.*").withColumns(derived).select("_range", F.struct(*df.columns, *derived).alias("_head"))
+    down = Window.orderBy(F.desc("_range"))  # over one row for each range
     whole = down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     heads = heads.select("_range", F.coalesce(F.lead("_head").over(down), F.first("_head").over(whole)).alias("_head"))
-    within = Window.partitionBy("_range").orderBy(order.desc())
-    out = dealt.withColumn("_next", F.lead(follower).over(within)).join(heads, "_range")
+    within = Window.partitionBy("_range").orderBy(F.desc("_key"), *[F.desc(c) for c in df.columns])
+    out = dealt.withColumns(derived).withColumn("_next", F.lead(F.struct(*df.columns, *derived)).over(within)).join(heads, "_range")
     return out.withColumn("next", F.coalesce("_next", "_head")).drop("_next", "_head", "_range", "_key")
 
 
@@ -125,7 +126,7 @@ def fingerprint_edits(df: DataFrame) -> DataFrame:
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half), F.substring(F.col("next.text"), F.lit(1), half))
-    marked = with_next(texts.withColumn("print", order_minhash(F.col("text"))), "doc_id", ["text", "print"])
+    marked = with_next(texts, "doc_id", {"print": order_minhash(F.col("text"))})
     marked = marked.select("doc_id", size.cast("bigint").alias("n_chars"), "print", F.col("next.print").alias("next_print"), edited.alias("edited"))
     marked = marked.withColumn("edited_print", order_minhash(F.col("edited")))
     return marked.select(

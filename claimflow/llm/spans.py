@@ -39,53 +39,59 @@ def spans_before_blanks(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
 
 
 class SpanCache:
-    """Encodes text spans, each distinct one once.
+    """Encodes text spans, each distinct one about once.
 
     ``encode`` takes a list of strings and returns the length of each encoding and
-    all encodings in a row (or None where lengths are enough). Past ``room``
-    distinct spans the cache starts anew, which bounds its memory.
+    all encodings in a row (or None where lengths are enough). A span is looked up in
+    one slot of a table, which keeps the span seen last; an ousted one is encoded
+    again. Past ``room`` encodings the cache starts anew, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray | None]], room: int = 1 << 20):
-        self.encode, self.room = encode, room
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray | None]], room: int = 3 << 20, slots: int = 1 << 22):
+        self.encode, self.room, self.slots = encode, room, slots
         self._clear()
 
     def _clear(self) -> None:
-        self.keys, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.lengths, self.starts, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.keys, self.place = np.zeros(self.slots, np.uint64), np.full(self.slots, -1, np.int32)
+        self.size, self.used = 0, 0
+        self.lengths, self.starts, self.flat = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32)
 
     def find(self, raw: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """For each span its place in ``lengths`` and ``starts``; ``flat`` holds the encodings."""
-        distinct, one, which = np.unique(hash_spans(raw, first, end, SAME), return_index=True, return_inverse=True)
-        if len(self.keys) + len(distinct) > self.room:
+        if self.size > self.room:
             self._clear()
-        at = np.searchsorted(self.keys, distinct)
-        known = at < len(self.keys)
-        known[known] = self.keys[at[known]] == distinct[known]
-        if not known.all():
-            self._learn(raw, first, end, distinct[~known], one[~known])
-            at = np.searchsorted(self.keys, distinct)
-        return self.place[at][which]
-
-    def _learn(self, raw, first, end, keys, one) -> None:
-        sizes = np.cumsum(end[one] - first[one])
-        lengths, flats, start = [], [], 0
-        while start < len(one):
+        hashes = hash_spans(raw, first, end, SAME)
+        slot = (hashes & np.uint64(self.slots - 1)).astype(np.int64)
+        place = self.place[slot].astype(np.int64)
+        new = np.flatnonzero((self.keys[slot] != hashes) | (place < 0))
+        if len(new):
+            keys, one, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            one = new[one]
+            place[new] = self.size + which
+            self._learn(raw, first[one], end[one])
+            slot = slot[one]
+            self.keys[slot] = keys
+            self.place[slot[self.keys[slot] == keys]] = place[one][self.keys[slot] == keys]
+        return place
+
+    def _learn(self, raw: np.ndarray, first: np.ndarray, end: np.ndarray) -> None:
+        sizes, start = np.cumsum(end - first), 0
+        while start < len(first):
             stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + ENCODE_BYTES, "right")))
-            texts = [raw[a:b].tobytes().decode() for a, b in zip(first[one[start:stop]], end[one[start:stop]], strict=True)]
-            n, ids = self.encode(texts)
-            lengths.append(n)
+            n, ids = self.encode([raw[a:b].tobytes().decode() for a, b in zip(first[start:stop], end[start:stop], strict=True)])
+            self.lengths, self.starts = _with_room(self.lengths, self.size + len(n)), _with_room(self.starts, self.size + len(n))
+            self.lengths[self.size : self.size + len(n)] = n
             if ids is not None:
-                flats.append(ids)
+                self.flat = _with_room(self.flat, self.used + len(ids))
+                self.flat[self.used : self.used + len(ids)] = ids
+                self.starts[self.size : self.size + len(n)] = self.used + np.cumsum(n) - n
+                self.used += len(ids)
+            self.size += len(n)
             start = stop
-        new = np.concatenate(lengths).astype(np.int64)
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(new) - new])
-        self.place = np.concatenate([self.place, len(self.lengths) + np.arange(len(new))])
-        self.lengths = np.concatenate([self.lengths, new])
-        self.flat = np.concatenate([self.flat, *flats])
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.place = keys[order], self.place[order]
+
+
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    return values if size <= len(values) else np.concatenate([values, np.zeros(max(size, len(values)), values.dtype)])
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

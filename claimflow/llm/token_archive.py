@@ -26,7 +26,8 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,6 @@ END_ID = 2
 # Bytes of words for a tokenizer that drops white space: all but space, tab, line feed and carriage return.
 _SOLID = ~np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0D])
 
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 
 @functools.cache
 def _cache(path: str) -> SpanCache:
@@ -65,33 +64,54 @@ def _cache(path: str) -> SpanCache:
     return SpanCache(encode)
 
 
-def word_encoder(path: str, end_id: int = END_ID) -> Encoder:
+@dataclass(frozen=True)
+class WordEncoder:
     """Encodes texts by a vocabulary that drops white space, and ends each with ``end_id``.
 
     As no token crosses white space, each distinct word is encoded once.
-    Returns the number of ids of each text and all ids in a row.
     """
 
-    def encode(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        cache = _cache(path)
+    path: str
+    end_id: int = END_ID
+
+    def _words(self, column: pa.Array) -> tuple[SpanCache, np.ndarray, np.ndarray]:
+        """The cache, each word's place in it, and the word offsets of the texts."""
         raw, offsets = text_bytes(column)
         first, end = find_words(raw, offsets, _SOLID)
-        place = cache.find(raw, first, end) if len(first) else np.zeros(0, np.int64)
-        size = cache.lengths[place]
-        ids = gather(cache.flat, cache.starts[place], size)
-        upto = np.concatenate([[0], np.cumsum(size)])[np.searchsorted(first, offsets)]
-        return np.diff(upto) + 1, np.insert(ids, upto[1:], end_id).astype(np.uint32)
-
-    return encode
-
-
-def count_ids(df: DataFrame, encode: Encoder, text: str = "text") -> DataFrame:
+        cache = _cache(self.path)
+        return cache, cache.find(raw, first, end), np.searchsorted(first, offsets)
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text, and all ids in a row."""
+        cache, place, words = self._words(column)
+        size = cache.lengths[place].astype(np.int64)
+        upto = np.concatenate([[0], np.cumsum(size)])[words]
+        ends = upto[1:] + np.arange(len(upto) - 1)
+        out = np.full(len(upto) - 1 + int(upto[-1]), self.end_id, np.uint32)
+        own = np.ones(len(out), bool)
+        own[ends] = False
+        out[own] = gather(cache.flat, cache.starts[place], size)
+        return np.diff(upto) + 1, out
+
+    def count(self, column: pa.Array) -> np.ndarray:
+        """How often each id occurs in the texts, without writing the ids out."""
+        cache, place, words = self._words(column)
+        times = np.bincount(place, minlength=1)
+        used = np.flatnonzero(times)
+        size = cache.lengths[used].astype(np.int64)
+        ids = gather(cache.flat, cache.starts[used], size)
+        out = np.bincount(ids, np.repeat(times[used], size), self.end_id + 1).astype(np.int64)
+        out[self.end_id] += len(words) - 1
+        return out
+
+
+def count_ids(df: DataFrame, encoder: WordEncoder, text: str = "text") -> DataFrame:
     """How often each id occurs in the encoded texts: one row per id, never more than the vocabulary."""
 
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in by_bytes(batches, text):
-            new = np.bincount(encode(batch.column(text))[1])
+            new = encoder.count(batch.column(text))
             if len(new) > len(total):
                 new[: len(total)] += total
                 total = new
@@ -121,14 +141,14 @@ def make_blocks(code: Code, ids: np.ndarray, sizes: np.ndarray, doc: np.ndarray,
         yield HEAD.pack(b - a, len(ids[at:stop]), len(marks), len(bits), goes_on, zlib.crc32(body), 0, 0) + body
 
 
-def write_archive(df: DataFrame, encode: Encoder, folder: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def write_archive(df: DataFrame, encoder: WordEncoder, folder: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode all texts into archive files below ``folder``; returns the manifest, one row per file.
 
     The texts are counted first and encoded again when they are written, which
     costs less than keeping the ids of the whole corpus in between.
     """
     docs = df.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    counts = count_ids(docs, encode).toPandas()
+    counts = count_ids(docs, encoder).toPandas()
     by_id = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     by_id[counts["id"]] = counts["n"]
     lengths = code_lengths(by_id)
@@ -142,7 +162,7 @@ def write_archive(df: DataFrame, encode: Encoder, folder: str, doc_id: str = "do
                 fs.create_dir(base, recursive=True)
                 out = fs.open_output_stream(f"{base}/{path}")
                 n_bytes += out.write(MAGIC + struct.pack("<I", len(head)) + head)
-            sizes, ids = encode(batch.column("text"))
+            sizes, ids = encoder.encode(batch.column("text"))
             doc = batch.column("doc_id")
             for block in make_blocks(code, ids, sizes, doc.fill_null(0).to_numpy(), doc.is_null().to_numpy(zero_copy_only=False)):
                 n_bytes += out.write(block)
@@ -220,7 +240,7 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
 def archived_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the ids of every document and return, from the files, where each stands and its checksum."""
     target = f"{new_run_folder(spark, 'token-archive')}/files"
-    manifest = write_archive(documents(spark, folder, "doc_id", "text"), word_encoder(tokenizer_file("word_bpe_49k.json")), target)
+    manifest = write_archive(documents(spark, folder, "doc_id", "text"), WordEncoder(tokenizer_file("word_bpe_49k.json")), target)
     return read_archive(manifest, target).select(
         "doc_id",
         "start",

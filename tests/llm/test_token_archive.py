@@ -61,7 +61,7 @@ def test_archive_equals_the_library(spark, tmp_path):
     rows = [*texts.items(), (None, "no id"), (5, "Hello  world")]
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, start string").repartition(3)
     path = tokenizer_file("word_bpe_49k.json")
-    manifest = token_archive.write_archive(df, token_archive.word_encoder(path), str(tmp_path / "files"))
+    manifest = token_archive.write_archive(df, token_archive.WordEncoder(path), str(tmp_path / "files"))
     got = sorted((r.start, r.doc_id, np.frombuffer(r.token_ids, "<u4").tolist()) for r in token_archive.read_archive(manifest, str(tmp_path / "files")).collect())
     library, start, want = Tokenizer.from_file(path), 0, []
     for i, t in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
@@ -73,6 +73,6 @@ def test_archive_equals_the_library(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     df = spark.createDataFrame([], "doc_id long, text string")
-    manifest = token_archive.write_archive(df, token_archive.word_encoder(tokenizer_file("word_bpe_49k.json")), str(tmp_path / "files"))
+    manifest = token_archive.write_archive(df, token_archive.WordEncoder(tokenizer_file("word_bpe_49k.json")), str(tmp_path / "files"))
     assert token_archive.read_archive(manifest, str(tmp_path / "files")).count() == 0
     assert not os.path.exists(tmp_path / "files")

@@ -56,11 +56,14 @@ class SpanCache:
         self.size, self.used = 0, 0
         self.lengths, self.starts, self.flat = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32)
 
-    def find(self, raw: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """For each span its place in ``lengths`` and ``starts``; ``flat`` holds the encodings."""
+    def find(self, raw: np.ndarray, first: np.ndarray, end: np.ndarray, fold: np.ndarray = SAME) -> np.ndarray:
+        """For each span its place in ``lengths`` and ``starts``; ``flat`` holds the encodings.
+
+        Spans that are equal after ``fold`` share an encoding.
+        """
         if self.size > self.room:
             self._clear()
-        hashes = hash_spans(raw, first, end, SAME)
+        hashes = hash_spans(raw, first, end, fold)
         slot = (hashes & np.uint64(self.slots - 1)).astype(np.int64)
         place = self.place[slot].astype(np.int64)
         new = np.flatnonzero((self.keys[slot] != hashes) | (place < 0))

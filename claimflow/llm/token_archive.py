@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from claimflow.llm.frames import documents, stored, tokenizer_file
 from claimflow.llm.huffman import MAX_BITS, Code, code_lengths
 from claimflow.llm.spans import SpanCache, gather
-from claimflow.llm.words import by_bytes, find_words, text_bytes
+from claimflow.llm.words import LOWER, SAME, by_bytes, find_words, text_bytes
 from claimflow.sources.workspace import new_run_folder
 
 MAGIC = b"TOKHUF1\n"
@@ -49,6 +49,20 @@ END_ID = 2
 # Bytes of words for a tokenizer that drops white space: all but space, tab, line feed and carriage return.
 _SOLID = ~np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0D])
 
+# Signs that no token joins with an ASCII letter or digit before them; apostrophes and the signs of special tokens are not among them.
+_SIGN = np.isin(np.arange(256), list(b'.,!?;:"()[]{}*#$%&+-=/~_'))
+_LETTER = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
+
+
+def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words between white space, with the signs after a word cut off."""
+    first, end = find_words(raw, offsets, _SOLID)
+    cut = np.zeros(len(raw) + 1, bool)
+    cut[1 : len(raw)] = _SIGN[raw[1:]] & _LETTER[raw[:-1]]
+    cut[offsets] = False
+    cut = np.flatnonzero(cut)
+    return np.sort(np.concatenate([first, cut]), kind="stable"), np.sort(np.concatenate([end, cut]), kind="stable")
+
 
 @functools.cache
 def _cache(path: str) -> SpanCache:
@@ -66,7 +80,7 @@ def _cache(path: str) -> SpanCache:
 
 @dataclass(frozen=True)
 class WordEncoder:
-    """Encodes texts by a vocabulary that drops white space, and ends each with ``end_id``.
+    """Encodes texts by a vocabulary that drops white space and case, and ends each with ``end_id``.
 
     As no token crosses white space, each distinct word is encoded once.
     """
@@ -77,9 +91,10 @@ class WordEncoder:
     def _words(self, column: pa.Array) -> tuple[SpanCache, np.ndarray, np.ndarray]:
         """The cache, each word's place in it, and the word offsets of the texts."""
         raw, offsets = text_bytes(column)
-        first, end = find_words(raw, offsets, _SOLID)
+        first, end = word_spans(raw, offsets)
+        fold = SAME if b"<|" in raw.tobytes() else LOWER  # only special tokens tell capitals from small letters
         cache = _cache(self.path)
-        return cache, cache.find(raw, first, end), np.searchsorted(first, offsets)
+        return cache, cache.find(raw, first, end, fold), np.searchsorted(first, offsets)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids in a row."""

@@ -104,14 +104,14 @@ def find_words(raw: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[
 def hash_spans(raw: np.ndarray, first: np.ndarray, end: np.ndarray, fold: np.ndarray = LOWER) -> np.ndarray:
     """A 64-bit hash of each of the given byte spans, which ascend and don't overlap."""
     out = np.zeros(len(first), np.uint64)
-    at = 0
+    at, value = 0, _VALUE[fold]
     while at < len(first):
         base = int(first[at])
         stop = max(at + 1, int(np.searchsorted(end, base + PIECE, "right")))
         size = int(end[stop - 1]) - base
         up, down = (_UP, _DOWN) if size <= PIECE else (_powers(_ODD, size + 1), _powers(_INVERSE, size + 1))
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_VALUE[fold[raw[base : base + size]]] * up[:size], out=sums[1:])
+        np.cumsum(value[raw[base : base + size]] * up[:size], out=sums[1:])
         s, e = first[at:stop] - base, end[at:stop] - base
         out[at:stop] = (sums[e] - sums[s]) * down[s]
         at = stop

@@ -57,7 +57,7 @@ def test_documents_cross_blocks():
 
 
 def test_archive_equals_the_library(spark, tmp_path):
-    texts = {3: "Hello  world <|endoftext|> ÉCOLE x", 1: None, 2: "", 9: "a b " * 3000, 4: "it's 12345\n\tok", 5: "Hello  world"}
+    texts = {3: "Hello  world <|endoftext|> ÉCOLE x", 1: None, 2: "", 9: "a b " * 3000, 4: "it's 12345\n\tok", 5: "Hello  world", 6: "DON'T <|ENDOFTEXT|> a.b,c…. x_y!?'s"}
     rows = [*texts.items(), (None, "no id"), (5, "Hello  world")]
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, start string").repartition(3)
     path = tokenizer_file("word_bpe_49k.json")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Whole text: day and month of one or two digits, a two-digit year.
-DAY_MONTH_YY = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
+DAY_MONTH_YY = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
 
 # Two-digit years below this value are 20yy, the rest 19yy.
 DEFAULT_PIVOT = 30

@@ -6,10 +6,10 @@ partition counts its rows, a running sum over those per-partition counts gives
 each partition's offset, and every row adds its position inside its partition.
 Only the per-partition counts, one row per partition, are ever gathered.
 
-Seeded orders use a 64-bit hash of the seed and the row's values, so they do
-not depend on partitioning or retries. Exact copies of a row tie on the hash;
-they are separated by their scan position, which only decides which of several
-identical rows comes first and so never changes the result.
+Seeded orders use two 64-bit hashes of the seed and the row's values, NULLs included,
+so they do not depend on partitioning or retries. Exact copies of a row tie; they
+are told apart by the number that they get, and as they are equal it does not
+matter which of them gets which.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Per-partition offset tables up to this many rows are broadcast to the numbering step.
-MAX_BROADCAST_OFFSETS = 200_000
-
 
 def seeded_hash(seed: int, *cols: Column | str) -> Column:
     """A 64-bit hash of the seed and the given values: a reproducible random key."""
@@ -44,8 +41,6 @@ def number_rows(df: DataFrame, name: str, order: Sequence[str] | None = None) ->
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("_offset"))
-    if stable.rdd.getNumPartitions() <= MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
     numbered = tagged.join(offsets, on="_pid", how="inner")
     return numbered.withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1)).drop("_pid", "_local", "_offset")
 
@@ -55,16 +50,20 @@ def row_ordinal(df: DataFrame, name: str = "row_num") -> DataFrame:
     return number_rows(df, name).select(*df.columns, name)
 
 
-def seeded_order_key(df: DataFrame, seed: int, salt: str = "") -> DataFrame:
-    """Add ``_key`` (seeded hash of the row) and ``_tie`` (scan position, separates exact copies)."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    return df.withColumn("_key", seeded_hash(seed, F.lit(salt), *cols)).withColumn("_tie", F.monotonically_increasing_id())
+def seeded_order_keys(df: DataFrame, seed: int) -> DataFrame:
+    """Add ``_key`` and ``_key2``, seeded hashes of the row that tell a NULL from a missing value."""
+    cols = [c for name in df.columns for c in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())]
+    return df.withColumns({"_key": seeded_hash(seed, *cols), "_key2": seeded_hash(seed, F.lit("second"), *cols)})
+
+
+def number_by_values(df: DataFrame, seed: int, name: str) -> DataFrame:
+    """Every row with a seeded random number 1..n that follows from the rows' values alone."""
+    return number_rows(seeded_order_keys(df, seed), name, order=["_key", "_key2"]).select(*df.columns, name)
 
 
 def shuffle_rows(df: DataFrame, seed: int, name: str = "position") -> DataFrame:
     """Every row with a seeded random position 1..n, stable under retries and repartitioning."""
-    keyed = seeded_order_key(df, seed)
-    return number_rows(keyed, name, order=["_key", "_tie"]).select(*df.columns, name)
+    return number_by_values(df, seed, name)
 
 
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
@@ -80,19 +79,15 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
 def permute_columns(df: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
     """Reorder each of ``columns`` independently across rows; the other columns stay together.
 
-    Rows are numbered in scan order; each permuted column's values are numbered
-    in a seeded order of their own and paired back by number (an equi-join on a
+    Rows are numbered once by their values. Each permuted column is then put in a
+    random order of those numbers, and paired back by position (an equi-join on a
     unique key, so no group can be hot).
     """
-    rest = [c for c in df.columns if c not in columns]
-    out = number_rows(df.select(*rest), "_pos")
+    numbered = number_by_values(df, seed, "_pos")
+    out = numbered.drop(*columns)
     for i, c in enumerate(columns):
-        values = df.select(F.col(c).alias("_v"))
-        values = values.withColumn("_key", seeded_hash(seed, F.lit(f"{i}:{c}"), F.col("_v"))).withColumn(
-            "_tie", F.monotonically_increasing_id()
-        )
-        numbered = number_rows(values, "_pos", order=["_key", "_tie"]).select("_pos", F.col("_v").alias(c))
-        out = out.join(numbered, on="_pos", how="inner")
+        drawn = numbered.select(F.col(f"`{c}`"), F.col("_pos").alias("_row"), seeded_hash(seed, F.lit(f"{i}:{c}"), "_pos").alias("_key"))
+        out = out.join(number_rows(drawn, "_pos", order=["_key", "_row"]).select("_pos", F.col(f"`{c}`")), on="_pos")
     return out.select(*df.columns)
 
 
@@ -103,6 +98,6 @@ def six_digit_draw(seed: int, salt: str, *cols: Column | str) -> Column:
 
 
 def random_six_digit_keys(df: DataFrame, key_columns: Sequence[str], seed: int) -> DataFrame:
-    """Replace each of ``key_columns`` with a fresh six-digit draw seeded by the row's values."""
-    row = [F.col(f"`{c}`") for c in df.columns]
-    return df.select(*[six_digit_draw(seed, c, *row).alias(c) if c in key_columns else F.col(f"`{c}`") for c in df.columns])
+    """Replace each of ``key_columns`` with a fresh six-digit draw; repeated rows get draws of their own."""
+    numbered = number_by_values(df, seed, "_row")
+    return numbered.select(*[six_digit_draw(seed, c, "_row").alias(c) if c in key_columns else F.col(f"`{c}`") for c in df.columns])

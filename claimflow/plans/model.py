@@ -106,14 +106,20 @@ def text_terms(text: Column) -> Column:
     return F.concat(tokens, pairs)
 
 
+def term_counts(rows: DataFrame, text: str) -> DataFrame:
+    """A row for each term of each row, with ``tf``, how often that row has it."""
+    terms = rows.withColumn("_terms", text_terms(F.col(text)))
+    each = terms.withColumn("term", F.explode(F.array_distinct("_terms")))
+    return each.withColumn("tf", F.size(F.filter("_terms", lambda t: t == F.col("term")))).drop("_terms")
+
+
 def fit_vocabulary(rows: DataFrame, text: str = claims.MODEL_TEXT, size: int = VOCAB_SIZE) -> tuple[list[str], list[float], int]:
     """Top terms by total count (ties by term) with their IDF weights, fitted on ``rows``.
 
     Two grouped aggregations over exploded terms; only the vocabulary (at most
     ``size`` rows) reaches the driver.
     """
-    terms = rows.select(F.monotonically_increasing_id().alias("_doc"), F.explode(text_terms(F.col(text))).alias("term"))
-    stats = terms.groupBy("term").agg(F.count(F.lit(1)).alias("tf"), F.count_distinct("_doc").alias("df"))
+    stats = term_counts(rows.select(text), text).groupBy("term").agg(F.sum("tf").alias("tf"), F.count(F.lit(1)).alias("df"))
     top = stats.orderBy(F.desc("tf"), F.asc("term")).limit(size).collect()
     n = rows.count()
     vocab = [r["term"] for r in top]
@@ -262,8 +268,7 @@ def tfidf_rows(spark: SparkSession, folder: str) -> DataFrame:
     rows = materialize(training_set_batch(spark, folder))
     vocab, idf, _ = fit_vocabulary(rows)
     weights = spark.createDataFrame(list(zip(vocab, idf)), "term string, idf double")
-    doc = rows.select(*claims.KEY, F.monotonically_increasing_id().alias("_doc"), F.explode(text_terms(F.col(claims.MODEL_TEXT))).alias("term"))
-    counts = doc.groupBy("_doc", *claims.KEY, "term").agg(F.count(F.lit(1)).alias("tf"))
+    counts = term_counts(rows.select(*claims.KEY, claims.MODEL_TEXT).withColumn("_doc", F.monotonically_increasing_id()), claims.MODEL_TEXT)
     raw = counts.join(F.broadcast(weights), on="term", how="inner").withColumn("_w", F.col("tf") * F.col("idf"))
     norm = Window.partitionBy("_doc")
     return raw.select(*claims.KEY, "term", (F.col("_w") / F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(norm))).alias("weight"))

@@ -142,7 +142,7 @@ def checked_silver_batch(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(latest_silver(checked(typed_claims(spark, folder))))
 
 
-SPLIT_INSTANT = "2026-02-15 00:00:00"
+SPLIT_INSTANT = "2026-02-15 00:00:00 UTC"
 
 
 def upsert_late_deliveries(spark: SparkSession, folder: str, split_at: str = SPLIT_INSTANT, null_safe: bool = True) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.sources.workspace import exists
+
 VERSIONS_SCHEMA = (
     "model_name string, version bigint, run_id string, artifact_path string, created_at timestamp, aliases array<string>, status string"
 )
@@ -52,11 +54,9 @@ def register_version(
     A new alias moves to the new version: older rows keep their other aliases.
     Assumes one writer per model at a time.
     """
-    try:
-        current = spark.read.parquet(registry_path)
-        top = current.where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
-    except Exception:
-        current, top = None, None
+    top = None
+    if exists(spark, registry_path):
+        top = spark.read.parquet(registry_path).where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
     version = int(top or 0) + 1
     row = spark.createDataFrame(
         [(model_name, version, uuid.uuid4().hex[:16], artifact_path, list(aliases), "READY")],

@@ -241,17 +241,23 @@ def similar_sets(df: DataFrame, similarity: float = SIMILARITY, bucket: int = BU
         sizes = met.groupBy("path").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         met = stored(met.join(sizes, "path"), "jaccard-buckets")
         last = depth == len(DEPTHS) - 1
-        small = met if last else met.filter(F.col("n") <= bucket)
+        large = met.filter(F.lit(not last) & (F.col("n") > bucket))
+        deeper = bool(large.head(1))
+        if deeper:  # pairs that share a large bucket are found further down, so it doesn't count as a meeting
+            split = large.groupBy("set_key").agg(F.collect_set(F.col("run") + first).alias("_more"))
+            active = active.join(split, "set_key", "left").withColumn("split", F.col("_more").isNotNull())
+            more = F.concat("too_large", F.coalesce("_more", F.array().cast("array<int>")))
+            active = stored(active.withColumn("too_large", more).drop("_more"), "jaccard-active")
+        small = met.filter(F.col("n") <= bucket) if deeper else met
         mine = small.groupBy("set_key", "owner").agg(F.collect_list(F.struct("run", "path", "n")).alias("buckets"))
         sets = _sets(df).withColumn("owner", F.coalesce("doc_id", F.lit(-(2**63)))).drop("doc_id")
         whole = sets.join(mine, ["set_key", "owner"]).join(active.drop("owner"), "set_key")
         members = whole.select("set_key", "shingles", "paths", "too_large", F.inline("buckets"))
         part = stored(_brute_force(members, first, similarity), "jaccard-links")
         found = part if found is None else found.union(part)
-        if last or not (large := met.filter(F.col("n") > bucket)).head(1):
+        if not deeper:
             break
-        split = large.groupBy("set_key").agg(F.collect_set(F.col("run") + first).alias("_more"))
-        active = stored(active.join(split, "set_key").withColumn("too_large", F.concat("too_large", "_more")).drop("_more"), "jaccard-active")
+        active = active.filter("split").drop("split")
         first += len(runs)
     groups = connected_components(found.select(F.col("set_key").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("set_key").agg(F.sum("links").alias("links"))

@@ -27,7 +27,7 @@ from claimflow.llm.frames import documents
 
 POSITION_BITS = 29
 FUNCTION_SHIFT = 58  # the upper 6 bits name one of 64 functions, the next one the half
-_POSITION = F.lit((1 << POSITION_BITS) - 1).cast("bigint")
+_POSITION = (1 << POSITION_BITS) - 1
 _NO_SPACES = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
 
 

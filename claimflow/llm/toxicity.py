@@ -175,7 +175,7 @@ def match(df: DataFrame, lexicon: Lexicon, text: str = "text", keep_text: bool =
         for batch in by_bytes(batches, text):
             folded = [fold(t or "") for t in batch.column(text).to_pylist()]
             words = np.array([t.count(" ") - 1 for t in folded])
-            found = np.array([weigh(automaton, t) for t in folded])
+            found = np.array([weigh(automaton, t) for t in folded], float)
             p = 1 / (1 + np.exp(-np.clip(_features(found[:, 1], words) @ np.array(lexicon.curve), -30, 30)))
             new = {"n_words": pa.array(words), "n_matches": pa.array(found[:, 0].astype(np.int64)), "toxic_weight": pa.array(found[:, 1]), "score": pa.array(p)}
             yield extend(batch, schema, new)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Whole text: day and month of one or two digits, a two-digit year.
-DAY_MONTH_YY = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
+DAY_MONTH_YY = r"^\d{1,2}/\d{1,2}/\d{2}\z"
 
 # Two-digit years below this value are 20yy, the rest 19yy.
 DEFAULT_PIVOT = 30
@@ -27,15 +27,14 @@ def parse_day_month_year(text: Column | str, pivot: int = DEFAULT_PIVOT, strict:
     With ``strict`` a non-NULL text that does not parse raises an error instead.
     """
     t = _col(text)
-    day = F.regexp_extract(t, DAY_MONTH_YY, 1)
-    month = F.regexp_extract(t, DAY_MONTH_YY, 2)
-    yy = F.regexp_extract(t, DAY_MONTH_YY, 3)
-    matched = t.rlike(DAY_MONTH_YY)
-    year = F.when(yy.cast("int") < F.lit(pivot), yy.cast("int") + 2000).otherwise(yy.cast("int") + 1900)
+    day = F.substring_index(t, "/", 1).try_cast("int")
+    month = F.substring_index(F.substring_index(t, "/", 2), "/", -1).try_cast("int")
+    yy = F.substring_index(t, "/", -1).try_cast("int")
+    year = yy + F.when(yy < F.lit(pivot), F.lit(2000)).otherwise(F.lit(1900))
     moment = F.try_make_timestamp_ntz(
-        years=year, months=month.cast("int"), days=day.cast("int"), hours=F.lit(0), mins=F.lit(0), secs=F.lit(0)
+        years=year, months=month, days=day, hours=F.lit(0), mins=F.lit(0), secs=F.lit(0)
     )
-    parsed = F.when(matched, F.to_date(moment))
+    parsed = F.when(t.rlike(DAY_MONTH_YY), F.to_date(moment))
     if strict:
         return F.when(t.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("unparseable date: "), t))).otherwise(
             parsed
@@ -46,13 +45,11 @@ def parse_day_month_year(text: Column | str, pivot: int = DEFAULT_PIVOT, strict:
 def date_sql_body(param: str = "s", pivot: int = DEFAULT_PIVOT) -> str:
     """The same conversion as a SQL expression over the parameter ``param``."""
     rx = DAY_MONTH_YY.replace("\\", "\\\\")
-    yy = f"CAST(regexp_extract({param}, '{rx}', 3) AS INT)"
-    return (
-        f"CASE WHEN {param} RLIKE '{rx}' THEN to_date(try_make_timestamp_ntz("
-        f"CASE WHEN {yy} < {pivot} THEN {yy} + 2000 ELSE {yy} + 1900 END, "
-        f"CAST(regexp_extract({param}, '{rx}', 2) AS INT), "
-        f"CAST(regexp_extract({param}, '{rx}', 1) AS INT), 0, 0, 0)) END"
-    )
+    yy = f"TRY_CAST(substring_index({param}, '/', -1) AS INT)"
+    month = f"TRY_CAST(substring_index(substring_index({param}, '/', 2), '/', -1) AS INT)"
+    day = f"TRY_CAST(substring_index({param}, '/', 1) AS INT)"
+    year = f"{yy} + CASE WHEN {yy} < {pivot} THEN 2000 ELSE 1900 END"
+    return f"CASE WHEN {param} RLIKE '{rx}' THEN to_date(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)) END"
 
 
 def register_date_function(spark: SparkSession, name: str = "parse_claim_date", pivot: int = DEFAULT_PIVOT) -> str:

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_TEXT = r"^\s*([+-]?)(\d+\.?\d*|\.\d+)\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+
+# The signed whole part of a number that has one, and a number that has none.
+WHOLE_PART = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
+BARE_FRACTION = r"^\s*[+-]?\.\d+\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -20,18 +24,14 @@ def _col(c: Column | str) -> Column:
 def to_int(text: Column | str) -> Column:
     """INT truncated toward zero ('12.7' is 12, '-12.7' is -12); out of range gives NULL."""
     t = _col(text)
-    sign = F.regexp_extract(t, DECIMAL_TEXT, 1)
-    body = F.regexp_extract(t, DECIMAL_TEXT, 2)
-    whole = F.regexp_extract(body, r"^(\d*)", 1)
-    whole = F.when(whole == "", F.lit("0")).otherwise(whole)
-    return F.when(t.rlike(DECIMAL_TEXT), F.concat(sign, whole).try_cast("int"))
+    whole = F.nullif(F.regexp_extract(t, WHOLE_PART, 1), F.lit(""))
+    return F.coalesce(whole.try_cast("int"), F.when(t.rlike(BARE_FRACTION), F.lit(0)))
 
 
 def to_double(text: Column | str) -> Column:
     """DOUBLE from a decimal number; junk gives NULL."""
     t = _col(text)
-    number = F.concat(F.regexp_extract(t, DECIMAL_TEXT, 1), F.regexp_extract(t, DECIMAL_TEXT, 2))
-    return F.when(t.rlike(DECIMAL_TEXT), number.try_cast("double"))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def to_number(text: Column | str, type_name: str) -> Column:

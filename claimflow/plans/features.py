@@ -11,8 +11,8 @@ from claimflow import claims
 from claimflow.functions.features import age_years, encode_label, weekend_flag, whole_months
 from claimflow.functions.numbers import to_int
 from claimflow.operators.columns import drop_incomplete
-from claimflow.operators.keyed import key_condition
-from claimflow.plans.silver import silver_batch, typed_claims
+from claimflow.operators.keyed import key_condition, latest_per_key
+from claimflow.plans.silver import latest_silver, silver_batch, typed_claims
 from claimflow.sources.tables import materialize, read_table
 
 
@@ -123,6 +123,12 @@ def lookup_missing_batch(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_missing(scoring_request(silver), claim_features(silver))
 
 
+def latest_complete_features(typed: DataFrame) -> DataFrame:
+    """Per claim the features of its latest complete delivery: one that brings a NULL leaves the older row."""
+    return latest_per_key(claim_features(typed, carry=claims.DELIVERY_ORDER), claims.KEY, claims.DELIVERY_ORDER)
+
+
 def changed_features_join_silver_batch(spark: SparkSession, folder: str) -> DataFrame:
-    silver = silver_batch(spark, folder)
-    return join_changed_to_silver(claim_features(silver), silver)
+    """The feature table fed by every delivery, joined to the current silver row of each claim."""
+    typed = materialize(typed_claims(spark, folder))
+    return join_changed_to_silver(latest_complete_features(typed), materialize(latest_silver(typed)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators.aggregates import sum_by
-from claimflow.plans.silver import checked_silver_batch
+from claimflow.plans.silver import current_claim_values
 
 # Report name -> grouping columns.
 REPORTS = {
@@ -51,13 +51,17 @@ def combined_reports(silver: DataFrame) -> DataFrame:
     return agg.select(report.alias("report"), group_1.alias("group_1"), group_2.alias("group_2"), "claim_amount")
 
 
+def report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return claim_amount_by(current_claim_values(spark, folder, [*REPORTS[name], "total_claim_amount"]), REPORTS[name])
+
+
 def by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return claim_amount_by(checked_silver_batch(spark, folder), REPORTS["city"])
+    return report(spark, folder, "city")
 
 
 def by_hobby(spark: SparkSession, folder: str) -> DataFrame:
-    return claim_amount_by(checked_silver_batch(spark, folder), REPORTS["hobby"])
+    return report(spark, folder, "hobby")
 
 
 def by_vehicle(spark: SparkSession, folder: str) -> DataFrame:
-    return claim_amount_by(checked_silver_batch(spark, folder), REPORTS["vehicle"])
+    return report(spark, folder, "vehicle")

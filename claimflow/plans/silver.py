@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimflow import claims
 from claimflow.functions.dates import parse_day_month_year, register_date_function
-from claimflow.functions.numbers import to_double, to_int
+from claimflow.functions.numbers import BARE_FRACTION, DECIMAL_TEXT, WHOLE_PART, to_double, to_int
 from claimflow.operators.columns import drop_incomplete, typed_projection
 from claimflow.operators.keyed import dedupe_by_key, latest_per_key, upsert
 from claimflow.operators.quality import DROP, KEEP, Rule, apply_rules, violation_counts
@@ -34,20 +34,13 @@ def typed_claims_sql(spark: SparkSession, raw: DataFrame, view: str = "claim_row
     """The same typed projection stated in SQL, calling the date conversion by name."""
     fn = register_date_function(spark)
     raw.createOrReplaceTempView(view)
-    rx = r"^\\s*([+-]?)(\\d+\\.?\\d*|\\.\\d+)\\s*$"
+    decimal, whole, fraction = (p.replace("\\", "\\\\") for p in (DECIMAL_TEXT, WHOLE_PART, BARE_FRACTION))
 
     def int_sql(c: str) -> str:
-        whole = f"regexp_extract(regexp_extract({c}, '{rx}', 2), '^(\\\\d*)', 1)"
-        return (
-            f"CASE WHEN {c} RLIKE '{rx}' THEN TRY_CAST(concat(regexp_extract({c}, '{rx}', 1), "
-            f"CASE WHEN {whole} = '' THEN '0' ELSE {whole} END) AS INT) END"
-        )
+        return f"coalesce(TRY_CAST(nullif(regexp_extract({c}, '{whole}', 1), '') AS INT), CASE WHEN {c} RLIKE '{fraction}' THEN 0 END)"
 
     def double_sql(c: str) -> str:
-        return (
-            f"CASE WHEN {c} RLIKE '{rx}' THEN TRY_CAST(concat(regexp_extract({c}, '{rx}', 1), "
-            f"regexp_extract({c}, '{rx}', 2)) AS DOUBLE) END"
-        )
+        return f"CASE WHEN {c} RLIKE '{decimal}' THEN TRY_CAST({c} AS DOUBLE) END"
 
     exprs = []
     for f in claims.FIELDS:
@@ -142,6 +135,13 @@ def checked_silver_batch(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(latest_silver(checked(typed_claims(spark, folder))))
 
 
+def current_claim_values(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """``columns`` of the checked silver rows, typing and carrying only what they and the claim key need."""
+    needed = [*claims.KEY, *[c for c in columns if c not in claims.KEY]]
+    rows = checked(typed_claims(spark, folder)).select(*needed, *claims.DELIVERY_ORDER)
+    return latest_per_key(rows, claims.KEY, claims.DELIVERY_ORDER).select(*columns)
+
+
 SPLIT_INSTANT = "2026-02-15 00:00:00 UTC"
 
 

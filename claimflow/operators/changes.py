@@ -30,12 +30,14 @@ def diff_snapshots(
     keys: Sequence[str],
     version: int | Column | None = None,
     timestamp: Column | None = None,
+    ignored: Sequence[str] = (),
 ) -> DataFrame:
     """Change rows that turn ``before`` into ``after`` (both keyed on ``keys``).
 
     A key only in ``after`` gives an insert, only in ``before`` a delete, and in
     both with any other column different (NULL equals NULL) a pre- and a
-    post-image. Unchanged keys give nothing. One full outer join on the keys.
+    post-image. Unchanged keys give nothing, nor do keys that differ only in the
+    ``ignored`` columns. One full outer join on the keys.
     """
     keys = list(keys)
     cols = after.columns
@@ -50,13 +52,16 @@ def diff_snapshots(
     def image(kind: str, src: str) -> Column:
         return F.struct(F.lit(kind).alias(CHANGE_TYPE), F.col(src).alias("_img"))
 
+    def compared(src: str) -> Column:
+        return F.struct(*[F.col(src)[c] for c in cols if c not in ignored])
+
     # Unchanged keys fall through to NULL, which explodes to no rows.
     changes = (
         F.when(F.col("_b").isNull(), F.array(image(INSERT, "_a")))
         .when(F.col("_a").isNull(), F.array(image(DELETE, "_b")))
-        .when(~F.col("_b").eqNullSafe(F.col("_a")), F.array(image(PREIMAGE, "_b"), image(POSTIMAGE, "_a")))
+        .when(~compared("_b").eqNullSafe(compared("_a")), F.array(image(PREIMAGE, "_b"), image(POSTIMAGE, "_a")))
     )
-    out =joined.select(F.explode(changes).alias("_c")).select("_c._img.*", F.col(f"_c.{CHANGE_TYPE}"))
+    out = joined.select(F.explode(changes).alias("_c")).select("_c._img.*", F.col(f"_c.{CHANGE_TYPE}"))
     if version is not None:
         out = out.withColumn(COMMIT_VERSION, version if isinstance(version, Column) else F.lit(version).cast("bigint"))
     if timestamp is not None:

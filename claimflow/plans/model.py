@@ -97,9 +97,14 @@ def text_terms_stages() -> list:
     ]
 
 
+def text_tokens(text: Column) -> Column:
+    """Lower-cased tokens of a text; NULL is empty text."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+
+
 def text_terms(text: Column) -> Column:
     """The same terms as a column expression: tokens, then adjacent token pairs."""
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    tokens = text_tokens(text)
     pairs = F.transform(
         F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))), lambda t, i: F.concat_ws(" ", t, F.element_at(tokens, i + 2))
     )
@@ -166,10 +171,13 @@ def fit_encoders(train: DataFrame) -> PipelineModel:
     return PipelineModel(stages=list(base.stages) + tfidf_stages(vocab, idf) + [assembler()])
 
 
-def fit_model(train: DataFrame, params: ForestParams = ForestParams(), label: str = claims.LABEL) -> PipelineModel:
-    """Fit encoders and the random forest on ``train``; the prediction is an INT column."""
-    encoders = fit_encoders(train)
-    encoded = materialize(encoders.transform(train).select("features", F.col(label).cast("double").alias("label")))
+def encode_rows(encoders: PipelineModel, train: DataFrame, label: str = claims.LABEL) -> DataFrame:
+    """The stored ``features`` and ``label`` of the training rows."""
+    return materialize(encoders.transform(train).select("features", F.col(label).cast("double").alias("label")))
+
+
+def fit_forest(encoders: PipelineModel, encoded: DataFrame, params: ForestParams) -> PipelineModel:
+    """Fit the random forest on encoded rows; the model takes raw inputs and its prediction is an INT column."""
     n = encoded.count()
     forest = RandomForestClassifier(
         featuresCol="features",
@@ -188,6 +196,12 @@ def fit_model(train: DataFrame, params: ForestParams = ForestParams(), label: st
     return PipelineModel(stages=list(encoders.stages) + [forest, to_int])
 
 
+def fit_model(train: DataFrame, params: ForestParams = ForestParams(), label: str = claims.LABEL) -> PipelineModel:
+    """Fit encoders and the random forest on ``train``."""
+    encoders = fit_encoders(train)
+    return fit_forest(encoders, encode_rows(encoders, train, label), params)
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` unchanged plus ``prediction`` (0 or 1)."""
     return model.transform(rows).select(*rows.columns, "prediction")
@@ -361,6 +375,44 @@ def train_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
     return metrics
 
 
+TRIAL_DEPTHS = (2, 4, 8)
+
+
+def tune_fraud_model(spark: SparkSession, folder: str, depths: Sequence[int] = TRIAL_DEPTHS) -> DataFrame:
+    """One trial per tree depth, judged by validation F1; the winner is saved and registered.
+
+    Ties go to the smaller depth. Only the winner is measured on the test split.
+    Every trial's depth and metrics are stored beside the registry.
+    """
+    from claimflow.sources.registry import register_version
+    from claimflow.sources.workspace import new_run_folder
+
+    rows = materialize(stratified_split(training_set_batch(spark, folder)))
+    train = rows.where(F.col("split") == "train")
+    encoders = fit_encoders(train)
+    encoded = encode_rows(encoders, train)
+    models = {depth: fit_forest(encoders, encoded, ForestParams(max_depth=depth)) for depth in sorted(depths)}
+    measures = ["rows", "positives", "tp", "fp", "tn", "fn", "f1"]
+    empty = dict.fromkeys(measures[:-1], 0) | {"f1": None}
+
+    def measured(depth: int, split: str) -> dict:
+        found = split_metrics(models[depth], rows.where(F.col("split") == split)).select(*measures).first()
+        return found.asDict() if found else empty
+
+    trials = {depth: measured(depth, "validation") for depth in models}
+    best = max(trials, key=lambda d: (-1.0 if trials[d]["f1"] is None else trials[d]["f1"], -d))
+    test_f1 = measured(best, "test")["f1"]
+    table = [(d, *[m[c] for c in measures], d == best, test_f1 if d == best else None) for d, m in trials.items()]
+    counts = ", ".join(f"{c} bigint" for c in measures[:-1])
+    out = spark.createDataFrame(table, f"max_depth int, {counts}, f1 double, chosen boolean, test_f1 double")
+
+    run = new_run_folder(spark, "tuning")
+    out.coalesce(1).write.parquet(f"{run}/trials")
+    artifact = save_model(spark, models[best], f"{run}/models/{MODEL_NAME}", out)
+    register_version(spark, f"{run}/registry", MODEL_NAME, artifact, ["champion"])
+    return out
+
+
 def score_claims_batch(spark: SparkSession, folder: str) -> DataFrame:
     model, _, _ = train_and_evaluate(spark, folder)
     return score_request_batch(spark, folder, model)

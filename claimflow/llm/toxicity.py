@@ -32,6 +32,7 @@ from claimflow.llm.words import ALNUM, by_bytes, gram_hashes, word_hashes
 
 THRESHOLD = 0.5
 MAX_TERMS = 5_000
+MIN_LIFT = 4.0  # a term's rate in toxic texts over that in others, above which it speaks for toxicity
 MIN_EVIDENCE = 25.0  # log-likelihood ratio below which a term may be toxic by chance
 STEM_LENGTHS = range(4, 9)
 
@@ -101,8 +102,8 @@ def fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int = 50
     return beta
 
 
-def term_counts(rows: DataFrame) -> DataFrame:
-    """In how many toxic and other texts each word and word beginning occurs; near copies count about once."""
+def distinct_texts(rows: DataFrame) -> DataFrame:
+    """``text`` and ``label`` with about one row for texts that are near copies of each other."""
 
     def sketch(batches):
         for batch in by_bytes(batches, "text"):
@@ -113,6 +114,12 @@ def term_counts(rows: DataFrame) -> DataFrame:
             least[np.diff(offsets) < 5] = np.arange((np.diff(offsets) < 5).sum())
             yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("label"), pa.array(least.view(np.int64))], ["text", "label", "sketch"])
 
+    return rows.mapInArrow(sketch, "text string, label int, sketch bigint").dropDuplicates(["label", "sketch"]).drop("sketch")
+
+
+def term_counts(rows: DataFrame) -> DataFrame:
+    """In how many toxic and other texts each word and word beginning occurs."""
+
     def count(batches):
         found = Counter(), Counter()
         for batch in by_bytes(batches, "text"):
@@ -127,8 +134,7 @@ def term_counts(rows: DataFrame) -> DataFrame:
                 none = [0] * len(part)
                 yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(n if label else none), pa.array(none if label else n)], ["term", "toxic", "other"])
 
-    once = rows.mapInArrow(sketch, "text string, label int, sketch bigint").dropDuplicates(["label", "sketch"])
-    counts = once.mapInArrow(count, "term string, toxic bigint, other bigint")
+    counts = rows.mapInArrow(count, "term string, toxic bigint, other bigint")
     return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
@@ -148,7 +154,8 @@ def choose_terms(counts, n_toxic: int, n_other: int) -> dict[str, float]:
 
 def learn_lexicon(rows: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """A lexicon from ``text`` and ``label`` of a bounded number of documents."""
-    n = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    once = stored(distinct_texts(rows.select("text", "label")), "toxicity-texts")
+    n = {r.label: r["count"] for r in once.groupBy("label").count().collect()}
     share = n.get(1, 0) / max(sum(n.values()), 1)
     if len(n) < 2:
         return Lexicon({}, exceptions, (float(np.log((share + 1e-9) / (1 - share + 1e-9))), 0.0, 0.0))
@@ -157,7 +164,8 @@ def learn_lexicon(rows: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) ->
         F.col("toxic") * F.log(F.greatest("toxic", F.lit(0.5)) / (seen * share))
         + F.col("other") * F.log(F.greatest("other", F.lit(0.5)) / (seen * (1 - share)))
     )
-    strong = term_counts(rows).filter((F.col("toxic") > 4 * share * seen) & (surprise > MIN_EVIDENCE))
+    lifted = F.col("toxic") * n[0] > MIN_LIFT * F.col("other") * n[1]
+    strong = term_counts(once).filter(lifted & (surprise > MIN_EVIDENCE))
     lexicon = Lexicon(choose_terms(strong.orderBy(surprise.desc(), "term").limit(MAX_TERMS).collect(), n[1], n[0]), exceptions)
     seen = match(rows, lexicon).select("label", "toxic_weight", "n_words").toPandas()
     beta = fit_curve(_features(seen.toxic_weight.to_numpy(), seen.n_words.to_numpy()), seen.label.to_numpy())

@@ -72,3 +72,12 @@ def test_pipeline_accepts_odd_rows(spark, tmp_path):
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
     kept = sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect() if r.doc_id is not None and r.doc_id < 30)
     assert kept == [i for i in range(30) if i != 5]
+
+
+def test_lexicon_is_learned_from_balanced_labels(spark):
+    # made-up words stand for insults
+    rows = [(f"{prose(20)} vilebag {prose(20)}", 1) for _ in range(60)] + [(prose(40), 0) for _ in range(60)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    tests = spark.createDataFrame([(1, "you vilebag " + prose(9)), (2, prose(40))], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in match(tests, lexicon).collect()}
+    assert score[1] > 0.5 > score[2]

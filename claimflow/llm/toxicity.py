@@ -18,6 +18,7 @@ from __future__ import annotations
 import functools
 import re
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 
@@ -125,7 +126,7 @@ def term_counts(rows: DataFrame) -> DataFrame:
         for batch in by_bytes(batches, "text"):
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
                 words = set(fold(text).split())
-                found[label].update({f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in STEM_LENGTHS if len(w) > n})
+                found[label].update({f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in STEM_LENGTHS if len(w) >= n})
         for label in (0, 1):
             terms = list(found[label])
             for at in range(0, len(terms), 50_000):
@@ -139,16 +140,23 @@ def term_counts(rows: DataFrame) -> DataFrame:
 
 
 def choose_terms(counts, n_toxic: int, n_other: int) -> dict[str, float]:
-    """Of each family of beginnings the longest that keeps nearly all toxic texts of the shortest, with its weight."""
-    rows = {r.term: (r.toxic, float(np.log((r.toxic + 0.5) / (n_toxic + 1) * (n_other + 1) / (r.other + 0.5)))) for r in counts}
-    out, covered = {}, set()
+    """Terms that match what all given ones match, as long as they can be, with their weights.
+
+    The texts of a longer term are among those of its beginning. A beginning gives way
+    to a longer term only where the texts that this one misses don't speak for toxicity;
+    terms that no chosen one begins are then chosen in the same way.
+    """
+    rows = {r.term: (r.toxic, r.other) for r in counts}
+    names, out = sorted(rows), {}
     for term in sorted(rows, key=lambda t: (len(t.strip()), t)):
-        if any(term[:n] in covered for n in range(2, len(term) + 1)):
+        if any(term[:n] in out for n in range(2, len(term) + 1)):
             continue
-        covered.add(term)
-        longer = [t for t in rows if t.startswith(term) and rows[t][0] >= 0.95 * rows[term][0]]
-        best = max(longer, key=lambda t: (len(t), t))
-        out[best] = rows[best][1]
+        toxic, other = rows[term]
+        family = names[bisect_left(names, term) : bisect_left(names, term + chr(0x10FFFF))]
+        enough = [t for t in family if (toxic - rows[t][0]) * n_other <= MIN_LIFT * (other - rows[t][1]) * n_toxic]
+        best = max(enough, key=lambda t: (len(t), t))
+        toxic, other = rows[best]
+        out[best] = float(np.log((toxic + 0.5) / (n_toxic + 1) * (n_other + 1) / (other + 0.5)))
     return out
 
 

@@ -81,3 +81,13 @@ def test_lexicon_is_learned_from_balanced_labels(spark):
     tests = spark.createDataFrame([(1, "you vilebag " + prose(9)), (2, prose(40))], "doc_id long, text string")
     score = {r.doc_id: r.score for r in match(tests, lexicon).collect()}
     assert score[1] > 0.5 > score[2]
+
+
+@pytest.mark.parametrize("times", [{"scum": 100, "scumbag": 60, "scummy": 30}, {"scum": 40, "scumbag": 60}, {"scum": 2, "scumbag": 98}])
+def test_lexicon_matches_every_form_of_a_word(spark, times):
+    # made-up texts: each toxic one holds a single form; a harmless word has the same first letters as another insult
+    toxic = [f"{prose(20)} {w} {prose(9)}" for w, n in times.items() for _ in range(n)] + [f"{prose(20)} idiot {prose(9)}" for _ in range(60)]
+    other = [f"{prose(20)} {w} {prose(9)}" for w in ("idiom", "stone", "stone", "stone") for _ in range(100)]
+    lexicon = learn_lexicon(spark.createDataFrame([(t, 1) for t in toxic] + [(t, 0) for t in other], "text string, label int"))
+    found = {w: weigh(lexicon.automaton(), fold(w))[0] for w in (*times, "idiot", "idiom")}
+    assert found == dict.fromkeys(times, 1) | {"idiot": 1, "idiom": 0}

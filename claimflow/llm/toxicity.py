@@ -112,7 +112,10 @@ def distinct_texts(rows: DataFrame) -> DataFrame:
             grams, whole = gram_hashes(words, offsets, 5)
             grams = np.append(np.where(whole, grams, np.uint64(2**64 - 1)), np.uint64(2**64 - 1))
             least = np.minimum.reduceat(grams, offsets[:-1])
-            least[np.diff(offsets) < 5] = np.arange((np.diff(offsets) < 5).sum())
+            n = np.diff(offsets)
+            least[n == 0] = 0
+            for size in range(1, 5):  # a short text is compared as a whole
+                least[n == size] = gram_hashes(words, offsets, size)[0][offsets[:-1][n == size]]
             yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("label"), pa.array(least.view(np.int64))], ["text", "label", "sketch"])
 
     return rows.mapInArrow(sketch, "text string, label int, sketch bigint").dropDuplicates(["label", "sketch"]).drop("sketch")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from claimflow.llm.class_lm import score_texts
 from claimflow.llm.quality import score_quality, train, word_vectors
-from claimflow.llm.toxicity import Lexicon, fold, learn_lexicon, match, weigh
+from claimflow.llm.toxicity import Lexicon, distinct_texts, fold, learn_lexicon, match, weigh
 
 DRAW = random.Random(8)
 
@@ -91,3 +91,11 @@ def test_lexicon_matches_every_form_of_a_word(spark, times):
     lexicon = learn_lexicon(spark.createDataFrame([(t, 1) for t in toxic] + [(t, 0) for t in other], "text string, label int"))
     found = {w: weigh(lexicon.automaton(), fold(w))[0] for w in (*times, "idiot", "idiom")}
     assert found == dict.fromkeys(times, 1) | {"idiot": 1, "idiom": 0}
+
+
+def test_short_texts_count_once_each_however_they_are_batched(spark):
+    # made-up comments: 40 different ones, each given twice
+    rows = [(f"you vile{i}", 1) for i in range(40)] * 2 + [("", 0), ("", 0)]
+    for parts in (1, 7):
+        df = spark.createDataFrame(rows, "text string, label int").repartition(parts)
+        assert sorted(r.text for r in distinct_texts(df).collect()) == sorted({t for t, _ in rows})

@@ -2,11 +2,12 @@
 
 A document is the set of its five-word shingles. Documents of equal sets are joined
 as one class, so that copies cost nothing further. Sets are then split into buckets
-on tokens that similar sets are likely to share: a run samples some positions of a
-minhash sketch, and sets that agree on all of them share a bucket. Small buckets are
-compared by brute force on the whole sets. A bucket that is too large is split again
-on more sampled tokens. As many runs are made as are needed for a pair at the
-threshold to meet with the target recall at each depth.
+on tokens that similar sets are likely to share: a run takes each set's least tokens
+under some hash functions of its own, and sets that agree on all of them share a
+bucket. Small buckets are compared by brute force on the whole sets. A bucket that is
+too large is split again on more tokens, which are looked up only for its sets. As
+many runs are made as are needed for a pair at the threshold to meet with the target
+recall at each depth; runs share no hash function, so their chances are independent.
 
 Buckets at the last depth are compared whatever their size, in cells of bounded size
 that spread over the tasks. A cell returns the number of links of each set and one
@@ -37,7 +38,6 @@ RECALL = 0.9999
 DEPTHS = (2, 4, 8)  # sampled tokens that the sets of a bucket share, by depth
 BUCKET = 4096  # sets in a bucket beyond which it is split again
 CELL = 512  # sets of one side that a task compares at a time
-SKETCH = 32
 
 
 def runs_needed(depth: int, similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -45,15 +45,21 @@ def runs_needed(depth: int, similarity: float = SIMILARITY, recall: float = RECA
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth))
 
 
-def samples(similarity: float = SIMILARITY) -> list[list[np.ndarray]]:
-    """For each depth and run the sampled positions of the sketch."""
-    draw = np.random.default_rng(11)
-    order, out = draw.permutation(SKETCH), []
-    for depth in DEPTHS:
-        runs = runs_needed(depth, similarity)
-        apart = runs * depth <= SKETCH
-        out.append([order[r * depth : (r + 1) * depth] if apart else draw.choice(SKETCH, depth, replace=False) for r in range(runs)])
-    return out
+def sampled_paths(hashes: np.ndarray, offsets: np.ndarray, depth: int, similarity: float = SIMILARITY) -> np.ndarray:
+    """For each set and run of this depth a hash of ``depth`` sampled tokens."""
+    full = np.flatnonzero(np.diff(offsets))
+    out = np.zeros((runs_needed(depth, similarity), len(offsets) - 1), np.uint64)
+    for run, path in enumerate(out):
+        path += np.uint64((depth << 32) + run)
+        for factor in mix((np.uint64((depth << 32) + run * depth) + np.arange(1, depth + 1, dtype=np.uint64))):
+            if len(full):
+                path[full] = mix(path[full] + np.minimum.reduceat(mix(hashes ^ factor), offsets[full]))
+    return np.ascontiguousarray(out.T).view(np.int64)
+
+
+def _lists(table: np.ndarray) -> pa.Array:
+    """Each row of the table as a list."""
+    return pa.FixedSizeListArray.from_arrays(pa.array(table.ravel()), table.shape[1]).cast(pa.list_(pa.int64()))
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,29 +103,32 @@ def with_set_key(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _paths(df: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id``, ``set_key`` and ``paths``: for each run of each depth a hash of the sampled tokens."""
+    """``doc_id``, ``set_key`` and ``paths``: for each run of the first depth a hash of the sampled tokens."""
 
     def add(batches):
-        factors = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
-        runs = [r for depth in samples(similarity) for r in depth]
         for batch in by_bytes(batches, "text"):
             hashes, offsets = distinct_shingles(batch.column("text"))
-            full = np.flatnonzero(np.diff(offsets))
-            sketch = np.zeros((SKETCH, batch.num_rows), np.uint64)
-            for i, factor in enumerate(factors if len(full) else ()):
-                sketch[i, full] = np.minimum.reduceat(mix(hashes ^ factor), offsets[full])
-            paths = np.zeros((batch.num_rows, len(runs)), np.uint64)
-            for r, places in enumerate(runs):
-                for place in places:
-                    paths[:, r] = mix(paths[:, r] + sketch[place])
-                paths[:, r] += np.uint64(r)
-            paths = pa.FixedSizeListArray.from_arrays(pa.array(paths.view(np.int64).ravel()), len(runs)).cast(pa.list_(pa.int64()))
+            paths = _lists(sampled_paths(hashes, offsets, DEPTHS[0], similarity))
             keys = pa.array(_set_keys(hashes, offsets))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), keys, paths], ["doc_id", "set_key", "paths"])
 
     return df.select("doc_id", "text").mapInArrow(add, "doc_id bigint, set_key bigint, paths array<bigint>")
 
 
+def _deeper_paths(sets: DataFrame, depth: int, similarity: float) -> DataFrame:
+    """Add ``more_paths``: for each run of this depth a hash of the sampled tokens of ``shingles``."""
+    schema = extended(sets, "more_paths array<bigint>")
+
+    def add(batches):
+        for batch in by_bytes(batches, "shingles"):
+            packed = batch.column("shingles").to_pylist()
+            hashes = np.frombuffer(b"".join(packed), "<u4").astype(np.uint64)
+            offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in packed])])
+            yield extend(batch, schema, {"more_paths": _lists(sampled_paths(hashes, offsets, depth, similarity))})
+
+    return sets.mapInArrow(add, schema)
+
+
 def overlaps(a: list[np.ndarray], b: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     """Sizes of the intersections of all sets of ``a`` with all of ``b``."""
     tokens = np.concatenate([*a, *b])
@@ -234,14 +243,15 @@ def similar_sets(df: DataFrame, similarity: float = SIMILARITY, bucket: int = BU
     owner = F.min(F.coalesce("doc_id", F.lit(-(2**63)))).alias("owner")
     active = docs.groupBy("set_key").agg(owner, F.any_value("paths").alias("paths"))
     active = active.withColumn("too_large", F.array().cast("array<int>"))
+    sets = _sets(df).withColumn("owner", F.coalesce("doc_id", F.lit(-(2**63)))).drop("doc_id")
     found, first = None, 0
-    for depth, runs in enumerate(samples(similarity)):
-        here = F.slice("paths", first + 1, len(runs))
+    for depth, deeper_depth in zip(DEPTHS, (*DEPTHS[1:], None), strict=True):
+        runs = runs_needed(depth, similarity)
+        here = F.slice("paths", first + 1, runs)
         met = active.select("set_key", "owner", F.posexplode(here).alias("run", "path"))
         sizes = met.groupBy("path").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         met = stored(met.join(sizes, "path"), "jaccard-buckets")
-        last = depth == len(DEPTHS) - 1
-        large = met.filter(F.lit(not last) & (F.col("n") > bucket))
+        large = met.filter(F.lit(deeper_depth is not None) & (F.col("n") > bucket))
         deeper = bool(large.head(1))
         if deeper:  # pairs that share a large bucket are found further down, so it doesn't count as a meeting
             split = large.groupBy("set_key").agg(F.collect_set(F.col("run") + first).alias("_more"))
@@ -250,15 +260,17 @@ def similar_sets(df: DataFrame, similarity: float = SIMILARITY, bucket: int = BU
             active = stored(active.withColumn("too_large", more).drop("_more"), "jaccard-active")
         small = met.filter(F.col("n") <= bucket) if deeper else met
         mine = small.groupBy("set_key", "owner").agg(F.collect_list(F.struct("run", "path", "n")).alias("buckets"))
-        sets = _sets(df).withColumn("owner", F.coalesce("doc_id", F.lit(-(2**63)))).drop("doc_id")
         whole = sets.join(mine, ["set_key", "owner"]).join(active.drop("owner"), "set_key")
         members = whole.select("set_key", "shingles", "paths", "too_large", F.inline("buckets"))
         part = stored(_brute_force(members, first, similarity), "jaccard-links")
         found = part if found is None else found.union(part)
         if not deeper:
             break
-        active = active.filter("split").drop("split")
-        first += len(runs)
+        split = sets.join(active.filter("split").drop("split"), ["set_key", "owner"]).dropDuplicates(["set_key", "owner"])
+        split = _deeper_paths(split, deeper_depth, similarity).withColumn("paths", F.concat("paths", "more_paths")).drop("more_paths")
+        split = stored(split, "jaccard-split-sets")
+        sets, active = split.select("set_key", "owner", "shingles"), split.drop("shingles")
+        first += runs
     groups = connected_components(found.select(F.col("set_key").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("set_key").agg(F.sum("links").alias("links"))
     nodes = groups.union(groups.select("component", "component")).distinct()

@@ -91,3 +91,13 @@ def test_next_row_in_descending_order(spark):
     rows = [(i, f"t{i}") for i in (5, 1, 9, 7, 3)] + [(None, "none")]
     got = {r.id: r.next.text for r in with_next(spark.createDataFrame(rows, "id long, text string"), "id", {}).collect()}
     assert got == {9: "t7", 7: "t5", 5: "t3", 3: "t1", 1: "none", None: "t9"}
+
+
+def test_links_of_a_large_group_of_near_copies_equal_brute_force(spark):
+    # made-up texts: copies of one text with a word changed in each, most pairs just above the threshold
+    base = words(110)
+    rows = [(i, " ".join([*base[: i % 110], f"own{i}", *base[i % 110 + 1 :]])) for i in range(220)]
+    own = sets(rows)
+    want = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in own) - 1 for i, a in enumerate(own)}
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.links for r in similarity_classes(df, bucket=40).collect()} == want

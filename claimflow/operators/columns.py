@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 
 def safe_name(name: str) -> str:
@@ -57,6 +57,16 @@ def cast_to(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, subset: Iterable[str] | None = None) -> DataFrame:
-    """Remove rows with a NULL (or NaN in a floating column) in any of ``subset`` (default all)."""
-    cols = list(subset) if subset is not None else None
-    return df.dropna(how="any", subset=cols)
+    """Remove rows with a NULL (or NaN in a floating column) in any of ``subset`` (default all).
+
+    One condition per column: each can reach the scan, and the optimizer follows each
+    through later renames alone. A single condition over all columns would be derived
+    again for every combination of old and new names.
+    """
+    complete = F.lit(True)
+    for field in (df.schema[c] for c in (df.columns if subset is None else subset)):
+        column = F.col(f"`{field.name}`")
+        complete = complete & column.isNotNull()
+        if isinstance(field.dataType, (FloatType, DoubleType)):
+            complete = complete & ~F.isnan(column)
+    return df.where(complete)

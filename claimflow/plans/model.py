@@ -3,8 +3,8 @@
 Everything is a distributed Spark job. The fitted model is a ``PipelineModel``
 made only of built-in stages (SQL transformers, imputer, string indexer, one-hot
 encoder, tokenizer, n-grams, a count vectorizer built from a fitted vocabulary,
-element-wise IDF scaling, L2 normalizer, assembler, random forest), so
-``PipelineModel.load`` needs no custom classes.
+element-wise IDF scaling, L2 normalizer, assembler, slicer, standard scaler, random
+forest), so ``PipelineModel.load`` needs no custom classes.
 
 Encoders fit on the training rows only. TF-IDF follows the common text-mining
 convention: lower-cased tokens of two or more word characters, 1- and 2-grams,
@@ -29,11 +29,14 @@ from pyspark.ml.feature import (
     OneHotEncoder,
     RegexTokenizer,
     SQLTransformer,
+    StandardScaler,
     StringIndexer,
     VectorAssembler,
+    VectorSlicer,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +59,8 @@ SEED = 46140523
 TOKEN_PATTERN = r"(?U)\w{2,}"
 VOCAB_SIZE = 1024
 
+ROWS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class ForestParams:
@@ -141,10 +146,9 @@ def tfidf_stages(vocab: list[str], idf: list[float]) -> list:
 
 
 def encoder_pipeline(numeric: Sequence[str] = claims.MODEL_NUMERIC, categorical: Sequence[str] = claims.MODEL_CATEGORICAL) -> Pipeline:
-    """Imputation and one-hot encoding to fit: unseen or NULL categories give all zeros."""
+    """Imputation and one-hot encoding of prepared rows: unseen or NULL categories give all zeros."""
     return Pipeline(
         stages=[
-            prepare_stage(numeric, categorical, claims.MODEL_TEXT),
             Imputer(strategy="mean", inputCols=[_num(c) for c in numeric], outputCols=[f"imp__{c}" for c in numeric]),
             StringIndexer(
                 inputCols=[_cat(c) for c in categorical],
@@ -165,35 +169,64 @@ def assembler(numeric: Sequence[str] = claims.MODEL_NUMERIC, categorical: Sequen
 
 
 def fit_encoders(train: DataFrame) -> PipelineModel:
-    """Fit imputer, category indexes and vocabulary on ``train``; returns the feature pipeline."""
-    base = encoder_pipeline().fit(train)
+    """Fit imputer, category indexes and vocabulary on ``train``; returns the feature pipeline.
+
+    The prepared columns are stored before fitting: fitting filters NULLs over all
+    of them, and over renamed columns the optimizer would derive that condition
+    again for every combination of old and new names.
+    """
+    prepare = prepare_stage(claims.MODEL_NUMERIC, claims.MODEL_CATEGORICAL, claims.MODEL_TEXT)
+    inputs = [_num(c) for c in claims.MODEL_NUMERIC] + [_cat(c) for c in claims.MODEL_CATEGORICAL]
+    base = encoder_pipeline().fit(materialize(prepare.transform(train).select(*inputs)))
     vocab, idf, _ = fit_vocabulary(train)
-    return PipelineModel(stages=list(base.stages) + tfidf_stages(vocab, idf) + [assembler()])
+    return PipelineModel(stages=[prepare, *base.stages, *tfidf_stages(vocab, idf), assembler()])
 
 
 def encode_rows(encoders: PipelineModel, train: DataFrame, label: str = claims.LABEL) -> DataFrame:
-    """The stored ``features`` and ``label`` of the training rows."""
-    return materialize(encoders.transform(train).select("features", F.col(label).cast("double").alias("label")))
+    """The stored ``features`` and ``label`` of the training rows, in an order that follows from the rows alone.
+
+    A forest draws its samples by partition and position, so the same rows always train the same forest.
+    """
+    encoded = encoders.transform(train).select("features", F.col(label).cast("double").alias("label"), F.xxhash64(*train.columns).alias("_key"))
+    tasks = max(8, math.ceil(train.count() / ROWS_PER_TASK))
+    return materialize(encoded.repartition(tasks, "_key").sortWithinPartitions("_key").select("features", "label"))
+
+
+def splittable_slots(encoded: DataFrame, min_leaf: int) -> list[int]:
+    """Slots whose nonzero values can fill a leaf, so that a tree can split on them.
+
+    A split on a sparse slot puts nonzero rows alone on one side. Half a leaf is
+    asked for, as a bootstrap sample may hold rows more than once; numeric slots
+    are filled in nearly all rows. Rare categories and terms go.
+    """
+    filled = encoded.select(Summarizer.numNonZeros(F.col("features"))).first()[0]
+    slots = [i for i, n in enumerate(filled) if 2 * n >= min_leaf]
+    return slots or list(range(len(filled)))
 
 
 def fit_forest(encoders: PipelineModel, encoded: DataFrame, params: ForestParams) -> PipelineModel:
     """Fit the random forest on encoded rows; the model takes raw inputs and its prediction is an INT column."""
-    n = encoded.count()
+    min_leaf = max(1, math.ceil(params.min_leaf_fraction * encoded.count()))
+    slicer = VectorSlicer(inputCol="features", outputCol="splittable", indices=splittable_slots(encoded, min_leaf))
+    sliced = slicer.transform(encoded)
+    # Centred vectors are dense, in which the trees find a slot several times faster.
+    scaler = StandardScaler(withMean=True, withStd=True, inputCol="splittable", outputCol="scaled").fit(sliced)
     forest = RandomForestClassifier(
-        featuresCol="features",
+        featuresCol="scaled",
         labelCol="label",
         numTrees=params.num_trees,
         maxDepth=params.max_depth,
         impurity=params.impurity,
         featureSubsetStrategy=repr(params.feature_fraction),
-        minInstancesPerNode=max(1, math.ceil(params.min_leaf_fraction * n)),
+        minInstancesPerNode=min_leaf,
         bootstrap=True,
         subsamplingRate=1.0,
         seed=params.seed,
         predictionCol="raw_prediction",
-    ).fit(encoded)
+        maxMemoryInMB=1024,
+    ).fit(scaler.transform(sliced))
     to_int = SQLTransformer(statement="SELECT *, CAST(raw_prediction AS INT) AS prediction FROM __THIS__")
-    return PipelineModel(stages=list(encoders.stages) + [forest, to_int])
+    return PipelineModel(stages=[*encoders.stages, slicer, scaler, forest, to_int])
 
 
 def fit_model(train: DataFrame, params: ForestParams = ForestParams(), label: str = claims.LABEL) -> PipelineModel:
@@ -298,8 +331,6 @@ def assembled_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardized_rows(spark: SparkSession, folder: str) -> DataFrame:
     """(key, slot, value) of the assembled vectors scaled to zero mean and unit population variance."""
-    from pyspark.ml.feature import StandardScaler
-
     rows, model = fitted_on_training_set(spark, folder)
     vec = materialize(model.transform(rows).select(*claims.KEY, "features"))
     n = vec.count()
@@ -439,6 +470,7 @@ def explained_rows(spark: SparkSession, folder: str, params: ForestParams = Fore
 
 
 def shapley_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the model calls ten validation claims fraud or not, input by input."""
     from claimflow.plans.explain import shapley_values
 
     model, val, bg = explained_rows(spark, folder)
@@ -446,6 +478,7 @@ def shapley_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def importance_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's inputs, ranked by how much they moved the ten explained predictions."""
     from claimflow.plans.explain import feature_importance
 
     return feature_importance(materialize(shapley_query(spark, folder)))

@@ -5,7 +5,8 @@ how many words have them, and a word's three rarest grams are its prefix. Out of
 dynamic programming picks the two rarest that don't overlap, its pivots. One edit spoils
 at most one pivot, so of two near words one has a pivot in the other's prefix. Pivots
 are looked up among prefixes by gram, position and word length, where an edit can have
-moved them; what is found is verified by its edit distance. Pairs are reduced to each
+moved them, and by the part of the word that the edit left; what is found is verified by
+its edit distance. Pairs are reduced to each
 word's near words, of which there are few, and never gathered by gram.
 
 A word's form is its most frequent near word, if at least twice as frequent. As counts
@@ -26,10 +27,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from claimflow.llm.frames import documents, stored
+from claimflow.llm.spans import gather
 from claimflow.llm.words import LOWER, by_bytes, find_words, hash_spans, text_bytes
 
+COUNT_BYTES = 16 << 20  # text bytes whose words are counted at a time
 LEAST_LETTERS = 5
 LEAST_COUNT = 3
 SLIP = 97  # one word in so many loses a letter
@@ -66,31 +70,35 @@ def checksums(lowered: np.ndarray, first: np.ndarray, end: np.ndarray, start: np
     return out
 
 
-def _count_batch(batch: pa.RecordBatch) -> Counter:
+def _count_batch(batch: pa.RecordBatch) -> list[tuple[pa.Array, pa.Array]]:
+    """The words of a batch with their counts: whole ones, then those that lost a letter."""
     raw, offsets = text_bytes(batch.column("text"))
     first, end = letter_runs(raw, offsets)
     lowered = LOWER[raw]
     ids = np.array([zlib.crc32(f"{'' if i is None else i}:".encode()) for i in batch.column("doc_id").to_pylist()], dtype=np.uint32)
     hashed = checksums(lowered, first, end, np.repeat(ids, np.diff(np.searchsorted(first, offsets))))
     slipped = hashed % np.uint32(SLIP) == 0
-    word = lambda i: lowered[first[i] : end[i]].tobytes().decode()
     whole = np.flatnonzero(~slipped & (end - first >= LEAST_LETTERS))
     _, one, times = np.unique(hash_spans(raw, first[whole], end[whole]), return_index=True, return_counts=True)
-    counts = Counter(dict(zip(map(word, whole[one]), times.tolist(), strict=True)))
+    starts, sizes = first[whole[one]], (end - first)[whole[one]]
+    letters = gather(lowered, starts, sizes)
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    words = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(ends), pa.py_buffer(letters)).cast(pa.string())
+    short = Counter()
     for i in np.flatnonzero(slipped & (end - first > LEAST_LETTERS)):
-        text = word(i)
+        text = lowered[first[i] : end[i]].tobytes().decode()
         gone = int(hashed[i]) % len(text)
-        counts[text[:gone] + text[gone + 1 :]] += 1
-    return counts
+        short[text[:gone] + text[gone + 1 :]] += 1
+    return [(words, pa.array(times)), (pa.array(list(short), pa.string()), pa.array(list(short.values()), pa.int64()))]
 
 
 def count_words(df: DataFrame) -> DataFrame:
     """``word`` and ``n`` for all words of ``text``; by a checksum of id and word, one in 97 has lost a letter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
-            counts = _count_batch(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+        for batch in by_bytes(batches, "text", COUNT_BYTES):
+            for columns in _count_batch(batch):
+                yield pa.RecordBatch.from_arrays(list(columns), ["word", "n"])
 
     parts = df.select("doc_id", "text").mapInArrow(count, "word string, n bigint").where(F.char_length("word") >= LEAST_LETTERS)
     return parts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
@@ -128,33 +136,43 @@ def rarest_grams(word: str, ranks: dict[str, int]) -> tuple[list[tuple[int, int]
     return prefix, best
 
 
+def word_places(word: str, grams: list[tuple[int, int]]) -> list[int]:
+    """Where a word meets its near words that share one of these grams.
+
+    An edit beside a gram leaves the gram, all on its other side, and one half of the
+    edited side. The length of the shorter word, which is this word's or one less,
+    tells both where to halve.
+    """
+    places = []
+    for _, at in grams:
+        for side, (kept, edited) in enumerate(((word[: at + 2], word[at + 2 :]), (word[at:], word[:at]))):
+            for length in (len(word), len(word) - 1):
+                left, seed = length - len(kept), 4 * length + 2 * side
+                if left >= 0:
+                    half = left // 2
+                    places.append(xxh64_intdigest(f"{kept} {edited[:half]}", seed))
+                    places.append(xxh64_intdigest(f"{kept} {edited[len(edited) - left + half :]}", seed + 1))
+    return places
+
+
 def _places(words: DataFrame, ranks: dict[str, int], pivots: bool) -> DataFrame:
-    """Every word at the places of its prefix, or where its pivots can stand in a near word."""
-    moves = [(0, 0), (0, 1), (1, 1), (0, -1), (-1, -1)]  # of position and length, by a replaced, inserted or deleted letter
+    """Every word at the places of its pivots, or of its prefix."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys = [], []
-            for row, word in enumerate(batch.column("word").to_pylist()):
-                prefix, pair = rarest_grams(word, ranks)
-                if pivots:
-                    found = [(rank, at + by, len(word) + longer) for rank, at in pair for by, longer in moves]
-                else:
-                    found = [(rank, at, len(word)) for rank, at in prefix]
-                keys += found
-                rows += [row] * len(found)
-            columns = np.array(keys, dtype=np.int32).reshape(-1, 3).T
-            taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *taken.columns], ["gram", "at", "letters", "word", "n"])
-
-    return words.select("word", "n").mapInArrow(place, "gram int, at int, letters int, word string, n bigint")
+            found = [word_places(word, rarest_grams(word, ranks)[pivots]) for word in batch.column("word").to_pylist()]
+            taken = batch.take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
+            places = np.fromiter((p for f in found for p in f), np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(places.view(np.int64)), *taken.columns], ["place", "word", "n"])
+
+    return words.select("word", "n").mapInArrow(place, "place bigint, word string, n bigint")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words at edit distance 1, in both directions: word, near, near_n."""
     ranks = gram_ranks(words)
     pivots = _places(words, ranks, pivots=True).withColumnsRenamed({"word": "near", "n": "near_n"})
-    met = _places(words, ranks, pivots=False).join(pivots, ["gram", "at", "letters"]).where("word <> near AND levenshtein(word, near, 1) = 1")
+    met = _places(words, ranks, pivots=False).join(pivots, "place").where("word <> near AND levenshtein(word, near, 1) = 1")
     pair = lambda word, near, near_n: F.struct(F.col(word).alias("word"), F.col(near).alias("near"), F.col(near_n).alias("near_n"))
     return met.select(F.explode(F.array(pair("word", "near", "near_n"), pair("near", "word", "n"))).alias("p")).select("p.*").distinct()
 

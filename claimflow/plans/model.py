@@ -385,10 +385,14 @@ def load_model(artifact_path: str) -> PipelineModel:
     return PipelineModel.load(artifact_path)
 
 
-def train_register(spark: SparkSession, folder: str, params: ForestParams = ForestParams(), aliases: Sequence[str] = ("champion",)):
+def train_register(
+    spark: SparkSession, folder: str, params: ForestParams = ForestParams(), aliases: Sequence[str] = ("champion",), registry: str | None = None
+):
     """Training flow: labels and features, split, fit, evaluate, save and register a new version.
 
-    Returns (model, split rows, metrics, version, artifact path).
+    ``registry`` is a folder that outlives the run, so that versions count on and an alias
+    moves from one training to the next; by default the run gets one of its own.
+    Returns (model, split rows, metrics, version, artifact path, registry).
     """
     from claimflow.sources.registry import register_version
     from claimflow.sources.workspace import new_run_folder
@@ -397,8 +401,16 @@ def train_register(spark: SparkSession, folder: str, params: ForestParams = Fore
     metrics = materialize(metrics)
     run = new_run_folder(spark, "training")
     artifact = save_model(spark, model, f"{run}/models/{MODEL_NAME}", metrics)
-    version = register_version(spark, f"{run}/registry", MODEL_NAME, artifact, list(aliases))
-    return model, rows, metrics, version, artifact, f"{run}/registry"
+    registry = registry or f"{run}/registry"
+    version = register_version(spark, registry, MODEL_NAME, artifact, list(aliases))
+    return model, rows, metrics, version, artifact, registry
+
+
+def registered_model(spark: SparkSession, registry: str, alias: str | None = "champion") -> PipelineModel:
+    """The fraud model that holds ``alias``, or else the newest, as it was saved."""
+    from claimflow.sources.registry import read_registry, resolve_one
+
+    return load_model(resolve_one(read_registry(spark, registry), MODEL_NAME, alias)[1])
 
 
 def train_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,11 +463,8 @@ def score_claims_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score with the version resolved from the registry after a save and reload."""
-    from claimflow.sources.registry import read_registry, resolve_one
-
-    _, _, _, _, _, registry = train_register(spark, folder)
-    _, artifact = resolve_one(read_registry(spark, registry), MODEL_NAME, "champion")
-    return score_request_batch(spark, folder, load_model(artifact))
+    *_, registry = train_register(spark, folder)
+    return score_request_batch(spark, folder, registered_model(spark, registry))
 
 
 def explained_rows(spark: SparkSession, folder: str, params: ForestParams = ForestParams(), rows: int = 10, background: int = 100):

@@ -44,3 +44,23 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file whole; readers see it only once it is complete."""
+    fs, p = _fs(spark, path)
+    unfinished = p.suffix(".unfinished")
+    out = fs.create(unfinished, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not fs.rename(unfinished, p):
+        raise OSError(f"can't write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

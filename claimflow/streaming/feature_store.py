@@ -30,7 +30,7 @@ def create_feature_table(spark: SparkSession, path: str) -> tuple[KeyedTable, st
     """
     table = KeyedTable(spark, path, STORED_SCHEMA, claims.KEY)
     if table.current_version() is None:
-        table.commit(1, lambda empty: empty)
+        table.commit(1, table.read(), lambda stored, none: stored)
     return table, new_run_folder(spark, "feature-progress")
 
 
@@ -47,7 +47,7 @@ def store_features(table: KeyedTable, rows: DataFrame) -> None:
     """Store ``rows`` whole or not at all; a claim that is stored already is replaced."""
     rows = materialize(rows.select(*table.schema.names))
     refuse_unsound(rows, table.keys, REQUIRED)
-    table.commit((table.current_version() or 0) + 1, lambda stored: upsert(stored, rows, table.keys))
+    table.commit((table.current_version() or 0) + 1, rows, lambda stored, new: upsert(stored, new, table.keys))
 
 
 def stored_claim_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from claimflow.functions.numbers import to_int
 from claimflow.operators.columns import drop_incomplete
 from claimflow.operators.keyed import key_condition, latest_per_key
 from claimflow.plans.silver import latest_silver, silver_batch, typed_claims
+from claimflow.sources.catalog import publish, replace_table
 from claimflow.sources.tables import materialize, read_table
 
 
@@ -109,6 +110,16 @@ def response_batch(spark: SparkSession, folder: str) -> DataFrame:
     return response(read_table(spark, folder, "fraud_labels"))
 
 
+def published_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the response table by the present outcomes and show them through the view ``fraud_response``."""
+    return publish(response_batch(spark, folder), "fraud_response_table", "fraud_response")
+
+
+def stored_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the training table as a whole by the labelled claims with their features."""
+    return replace_table(training_set(response_batch(spark, folder), features_batch(spark, folder)), "fraud_training_table")
+
+
 def training_set_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The stored training table: written whole, then read back for fitting."""
     return materialize(training_set(response_batch(spark, folder), features_batch(spark, folder)))

@@ -14,7 +14,8 @@ each half first.
 
 Defined results: a null text is an empty one; an empty text has one empty gram, so
 that all empty texts are alike; texts shorter than three words have shorter grams;
-letters of scripts without spaces count as words.
+letters of scripts without spaces count as words; repeated rows and rows without an id
+are each returned; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ def with_next(df: DataFrame, key: str, derived: dict[str, Column]) -> DataFrame:
     ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = sorted(set(df.approxQuantile(key, [i / ranges for i in range(1, ranges)], 0.25 / ranges)))
     keyed = df.withColumn("_key", F.coalesce(F.col(key).cast("bigint"), F.lit(-(2**63)))).withColumn("_at", F.col("_key").cast("double"))
-    splits = [float("-inf"), *edges, float("inf")]
+    splits = [float("-inf"), *(edges or [0.0]), float("inf")]  # without any key there are no edges
     dealt = Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(keyed).drop("_at")
     own = F.struct(*df.columns)
     top = dealt.groupBy("_range").agg(F.max("_key").alias("_key"))  # two numbers for each range

@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from claimflow.llm import class_lm
 from claimflow.llm.class_lm import score_texts
 from claimflow.llm.quality import score_quality, train, word_vectors
 from claimflow.llm.toxicity import Lexicon, distinct_texts, fold, learn_lexicon, match, weigh
@@ -55,10 +57,25 @@ def test_language_model_counts_and_mass(spark):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(seen[w] > 0 for w in own), total)
         assert got[i].base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in own))
         assert math.isfinite(got[i].score) and got[i].score < 0
-    # the probabilities of all single words after a text's start, and of an unknown one, add up to 1
-    words = [(i, w) for i, w in enumerate([*filter(None, seen), "unknown"])]
-    both = spark.createDataFrame([(i + 1000, w) for i, w in words], "doc_id long, text string").union(df)
-    assert score_texts(both, F.col("doc_id") < 50).filter("doc_id >= 1000 and score > 0").count() == 0
+    assert score_texts(df.limit(0), F.col("doc_id") < 50).count() == 0
+    assert {r.n_known for r in score_texts(df, F.lit(False)).collect()} == {0}
+
+
+def test_word_probabilities_add_up_after_every_class():
+    draw = np.random.default_rng(3)
+    pairs, mass = draw.integers(0, 90, (class_lm.CLASSES, class_lm.CLASSES)), draw.integers(1, 50, class_lm.CLASSES)
+    assert (10 ** class_lm.pair_scores(pairs, mass) @ mass) == pytest.approx(1)
+
+
+def test_rare_words_choose_classes_by_their_company(spark, monkeypatch):
+    # few words are held by every task, so that names and verbs are rare ones that differ in what stands before them
+    monkeypatch.setattr(class_lm.vocabulary, "__defaults__", (5,))
+    names, verbs = [f"name{i}" for i in range(40)], [f"verb{i}" for i in range(40)]
+    rows = [(i, " ".join(f"the {DRAW.choice(names)} will {DRAW.choice(verbs)} ." for _ in range(20))) for i in range(150)]
+    df = spark.createDataFrame(rows + [(200, "the name1 will verb1 ."), (201, "the verb1 will name1 ."), (202, "the stranger will x .")], "doc_id long, text string")
+    score = {r.doc_id: r for r in score_texts(df, F.col("doc_id") < 150).collect()}
+    assert score[200].base_score == pytest.approx(score[201].base_score) and score[200].score > score[201].score + 2
+    assert score[200].score > score[200].base_score and score[202].n_known == 4
 
 
 def test_pipeline_accepts_odd_rows(spark, tmp_path):

@@ -32,7 +32,6 @@ from claimflow.llm.labels import TRAINING_ROWS, in_fold, training_rows
 from claimflow.llm.words import ALNUM, by_bytes, gram_hashes, word_hashes
 
 THRESHOLD = 0.5
-MAX_TERMS = 5_000
 MIN_LIFT = 4.0  # a term's rate in toxic texts over that in others, above which it speaks for toxicity
 MIN_EVIDENCE = 25.0  # log-likelihood ratio below which a term may be toxic by chance
 STEM_LENGTHS = range(4, 9)
@@ -177,7 +176,7 @@ def learn_lexicon(rows: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) ->
     )
     lifted = F.col("toxic") * n[0] > MIN_LIFT * F.col("other") * n[1]
     strong = term_counts(once).filter(lifted & (surprise > MIN_EVIDENCE))
-    lexicon = Lexicon(choose_terms(strong.orderBy(surprise.desc(), "term").limit(MAX_TERMS).collect(), n[1], n[0]), exceptions)
+    lexicon = Lexicon(choose_terms(strong.collect(), n[1], n[0]), exceptions)
     seen = match(rows, lexicon).select("label", "toxic_weight", "n_words").toPandas()
     beta = fit_curve(_features(seen.toxic_weight.to_numpy(), seen.n_words.to_numpy()), seen.label.to_numpy())
     return Lexicon(lexicon.weights, exceptions, tuple(beta.tolist()))

@@ -7,7 +7,10 @@ to it and hold the HTTP head alone.
 
 The reader checks each member's checksum, each record's length and each payload's
 digest. Where a check fails it looks for the next gzip member or version line that
-passes all checks, goes on there, and reports the bytes in between as a gap.
+passes all checks, goes on there, and reports the bytes in between as a gap. Inside a
+member it looks for version lines in the inflated bytes, so an archive packed as a single
+member loses the damaged record alone. Of a member that fails its own checksum, only
+records that match their payload digest are kept.
 
 Defined results: null html is an empty payload; a null page id is written as "none",
 never refers to another page's id and reads back as null; rows with the largest id of
@@ -39,9 +42,10 @@ SALTS = 16
 _DATE = "1970-01-01T00:00:00Z"  # pages carry no date of capture
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNK = 1 << 16
-_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.\d\r\n")
+_VERSION = re.compile(rb"WARC/1\.\d\r\n")
+_START = re.compile(rb"\x1f\x8b\x08|" + _VERSION.pattern)
 _FIELDS = (
-    "path string, offset bigint, record_type string, record_id string, target_uri string, refers_to string, "
+    "path string, offset bigint, inner_offset bigint, record_type string, record_id string, target_uri string, refers_to string, "
     "payload_digest string, payload_bytes bigint, payload binary, gap_bytes bigint, error string"
 )
 
@@ -126,25 +130,32 @@ class Damaged(ValueError):
     """Bytes that are no valid record."""
 
 
-def _inflate(file, at: int, size: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and where it ends."""
+def _inflate(file, at: int, size: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``at``, where it ends or breaks off, and what is wrong with it, if anything."""
     unpacker, parts, here = zlib.decompressobj(31), [], at
-    try:
-        while not unpacker.eof:
-            if here >= size:
-                raise Damaged("gzip member cut off")
-            chunk = file.read_at(min(_CHUNK, size - here), here)
-            here += len(chunk)
+    while not unpacker.eof:
+        if here >= size:
+            return b"".join(parts), here, "gzip member cut off"
+        chunk, before = file.read_at(min(_CHUNK, size - here), here), unpacker.copy()
+        try:
             parts.append(unpacker.decompress(chunk))
-    except zlib.error as e:
-        raise Damaged(str(e)) from e
-    return b"".join(parts), here - len(unpacker.unused_data)
+        except zlib.error:
+            for i in range(len(chunk)):  # once more byte by byte, to keep all that comes before the fault
+                try:
+                    parts.append(before.decompress(chunk[i : i + 1]))
+                except zlib.error as e:
+                    return b"".join(parts), here + i + 1, str(e)
+        here += len(chunk)
+    return b"".join(parts), here - len(unpacker.unused_data), None
+
 
+def parse_record(data: bytes, at: int = 0, proven: bool = False) -> tuple[dict, int]:
+    """The record at ``at`` of plain WARC data, fully checked, and where it ends.
 
-def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
-    """The record at ``at`` of plain WARC data, fully checked, and where it ends."""
+    ``proven`` refuses records without a digest of the payload that they hold.
+    """
     edge = data.find(b"\r\n\r\n", at)
-    if not re.compile(rb"WARC/1\.\d\r\n").match(data, at) or edge < 0:
+    if not _VERSION.match(data, at) or edge < 0:
         raise Damaged("no record head")
     lines = data[at:edge].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
@@ -157,6 +168,8 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     kind, size = fields.get("warc-type", ""), len(payload)
     named, _, sha1 = fields.get("warc-payload-digest", "").partition(":")
     digest = hashlib.sha1(payload).hexdigest()
+    if proven and (kind == "revisit" or named.lower() != "sha1"):
+        raise Damaged("no payload digest to check")
     if named.lower() == "sha1":
         try:
             stated = base64.b32decode(sha1).hex() if len(sha1) == 32 else sha1.lower()
@@ -172,21 +185,40 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     return row, end + 4
 
 
-def _record_at(file, at: int, size: int) -> tuple[list[dict], int]:
-    """The valid records of the member, or the plain record, that starts at ``at``, and where it ends."""
+def _recover(data: bytes, fault: str | None) -> Iterator[dict]:
+    """The valid records in the content of a gzip member, and a row for each gap between them."""
+    at = gap = 0
+    why = fault
+    while at < len(data):
+        try:
+            row, end = parse_record(data, at, proven=fault is not None)
+        except Damaged as e:
+            why = str(e) if at == gap else why
+            found = _VERSION.search(data, at + 1)
+            at = found.start() if found else len(data)
+            continue
+        if gap < at:
+            yield {"inner_offset": gap, "gap_bytes": at - gap, "record_type": "gap", "error": why}
+        yield {"inner_offset": at, "gap_bytes": 0} | row
+        at = gap = end
+    if gap < at:
+        yield {"inner_offset": gap, "gap_bytes": at - gap, "record_type": "gap", "error": why}
+
+
+def _record_at(file, at: int, size: int) -> tuple[list[dict], int, str | None]:
+    """The rows of the member, or of the plain record, that starts at ``at``, where it ends, and its fault, if any."""
     if file.read_at(2, at) == b"\x1f\x8b":
-        data, end = _inflate(file, at, size)
-        rows, here = [], 0
-        while here < len(data):
-            row, here = parse_record(data, here)
-            rows.append(row)
-        return rows, end
+        data, end, fault = _inflate(file, at, size)
+        rows = list(_recover(data, fault))
+        if all(r["record_type"] == "gap" for r in rows) and (rows or fault):
+            raise Damaged(fault or rows[0]["error"])
+        return rows, end, fault
     length = _CHUNK
     while True:  # a plain record: read more until its end is there
         data = file.read_at(min(length, size - at), at)
         try:
             row, end = parse_record(data)
-            return [row], at + end
+            return [{"gap_bytes": 0} | row], at + end, None
         except Damaged:
             if at + length >= size or not data.startswith(b"WARC/1."):
                 raise
@@ -206,22 +238,28 @@ def _next_start(file, at: int, size: int) -> int:
 
 
 def salvage(file, size: int) -> Iterator[dict]:
-    """All valid records of an archive in order, and a row for each gap of damaged bytes between them."""
+    """All valid records of an archive in order, and a row for each gap of damaged bytes between them.
+
+    ``offset`` is a place in the file; ``inner_offset`` one in the content of the gzip member there.
+    """
     at = 0
     while at < size:
         try:
-            rows, end = _record_at(file, at, size)
-            yield from ({"offset": at, "gap_bytes": 0} | row for row in rows)
-            at = end
+            rows, end, fault = _record_at(file, at, size)
+            yield from ({"offset": at} | row for row in rows)
+            gap = at = end
         except Damaged as e:
-            gap, why = at, str(e)
-            while (at := _next_start(file, at + 1, size)) < size:
-                try:
-                    _record_at(file, at, size)
-                    break
-                except Damaged:
-                    continue
-            yield {"offset": gap, "gap_bytes": at - gap, "record_type": "gap", "error": why}
+            gap, at, fault = at, at + 1, str(e)
+        if fault is None:
+            continue
+        while (at := _next_start(file, at, size)) < size:
+            try:
+                _record_at(file, at, size)
+                break
+            except Damaged:
+                at += 1
+        if gap < at:
+            yield {"offset": gap, "gap_bytes": at - gap, "record_type": "gap", "error": fault}
 
 
 def read_warc(files: DataFrame, folder: str) -> DataFrame:
@@ -248,7 +286,7 @@ def read_warc(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _batch(rows: list[dict], names: list[str]) -> pa.RecordBatch:
-    kinds = {"offset": pa.int64(), "payload_bytes": pa.int64(), "gap_bytes": pa.int64(), "payload": pa.binary()}
+    kinds = {"offset": pa.int64(), "inner_offset": pa.int64(), "payload_bytes": pa.int64(), "gap_bytes": pa.int64(), "payload": pa.binary()}
     return pa.RecordBatch.from_arrays([pa.array([r.get(n) for r in rows], kinds.get(n, pa.string())) for n in names], names)
 
 

@@ -147,10 +147,13 @@ def _with_previous(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]
     return values, before
 
 
-def _rare_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """For each id 0 of a batch the place of its word among all ``rare`` words of the batch, and where each text's words start."""
-    which, offsets = _unpack(batch.column("which"), "<u4")
-    starts = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("rare")).to_numpy())]).astype(np.int64)
+def _rare_words(column: pa.Array, sizes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each id 0 of a batch the place of its word among all rare words of the batch, and where each text's words start.
+
+    ``column`` is ``which``, ``sizes`` the number of rare words of each text.
+    """
+    which, offsets = _unpack(column, "<u4")
+    starts = np.concatenate([[0], np.cumsum(sizes.to_numpy())]).astype(np.int64)
     return which + np.repeat(starts[:-1], np.diff(offsets)), starts
 
 
@@ -214,7 +217,8 @@ def rare_classes(encoded: DataFrame, classes: np.ndarray, fit: np.ndarray) -> Da
     def count(batches):
         for batch in by_bytes(batches, "ids"):
             ids, before = _with_previous(batch.column("ids"), "<u2")
-            words = batch.column("rare").flatten().to_numpy()[_rare_words(batch)[0]]
+            rare = batch.column("rare")
+            words = rare.flatten().to_numpy()[_rare_words(batch.column("which"), pc.list_value_length(rare))[0]]
             before = shared.value[before[ids == 0]]
             order = np.lexsort((before, words))
             words, before = words[order], before[order]
@@ -247,7 +251,7 @@ def classify(encoded: DataFrame, known: Vocabulary, classes: np.ndarray, rare: D
         classes, counts = shared.value
         for batch in by_bytes(batches, "ids"):
             ids, offsets = _unpack(batch.column("ids"), "<u2")
-            which, starts = _rare_words(batch)
+            which, starts = _rare_words(batch.column("which"), batch.column("n_rare"))
             found = batch.column("found")
             words = found.flatten()
             at = words.field("place").to_numpy() + np.repeat(starts[:-1], pc.fill_null(pc.list_value_length(found), 0).to_numpy())
@@ -260,7 +264,8 @@ def classify(encoded: DataFrame, known: Vocabulary, classes: np.ndarray, rare: D
 
     words = encoded.select("row", F.posexplode("rare").alias("place", "word")).join(rare, "word")
     found = words.groupBy("row").agg(F.collect_list(F.struct("place", "class", "n")).alias("found"))
-    rows = encoded.join(found, "row", "left").select("doc_id", "training", "n_tokens", "ids", "which", "rare", "found")
+    texts = encoded.select("row", "doc_id", "training", "n_tokens", "ids", "which", F.size("rare").alias("n_rare"))
+    rows = texts.join(found, "row", "left").drop("row")
     return rows.mapInArrow(add, "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, log_sum double, classes binary")
 
 

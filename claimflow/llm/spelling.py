@@ -12,6 +12,9 @@ word's near words, of which there are few, and never gathered by gram.
 A word's form is its most frequent near word, if at least twice as frequent. As counts
 double along such links, following them ends after a few steps, each a join.
 
+All joins are merge joins: stored words are well compressed, so the size of their file
+would have tables of many millions of rows gathered and broadcast by the driver.
+
 Defined results: a null text has no words; a null id counts as an empty one; repeated
 rows count each time; an empty table gives an empty result.
 """
@@ -172,7 +175,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words at edit distance 1, in both directions: word, near, near_n."""
     ranks = gram_ranks(words)
     pivots = _places(words, ranks, pivots=True).withColumnsRenamed({"word": "near", "n": "near_n"})
-    met = _places(words, ranks, pivots=False).join(pivots, "place").where("word <> near AND levenshtein(word, near, 1) = 1")
+    met = _places(words, ranks, pivots=False).join(pivots.hint("merge"), "place").where("word <> near AND levenshtein(word, near, 1) = 1")
     pair = lambda word, near, near_n: F.struct(F.col(word).alias("word"), F.col(near).alias("near"), F.col(near_n).alias("near_n"))
     return met.select(F.explode(F.array(pair("word", "near", "near_n"), pair("near", "word", "n"))).alias("p")).select("p.*").distinct()
 
@@ -182,7 +185,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     roots, left = stored(forms.select("word", F.col("form").alias("root")), "roots"), None
     while left != 0:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("on")), "roots")
+        moved = stored(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("on")), "roots")
         roots, left = moved.select("word", "root"), moved.where("on").count()
     return roots
 
@@ -193,7 +196,7 @@ def spelling_variants(df: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("near_n")).alias("minus"), "near"))  # ties go to the smaller word
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     twice = -F.col("best.minus") >= 2 * F.col("n")
-    out = words.join(near, "word", "left").select(
+    out = words.join(near.hint("merge"), "word", "left").select(
         "word",
         "n",
         F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
@@ -201,7 +204,7 @@ def spelling_variants(df: DataFrame) -> DataFrame:
         F.when(twice, -F.col("best.minus")).alias("form_n"),
     )
     out = stored(out, "forms")
-    rooted = out.join(last_forms(out.where("form IS NOT NULL")), "word", "left")
+    rooted = out.join(last_forms(out.where("form IS NOT NULL")).hint("merge"), "word", "left")
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from claimflow.llm.frames import stored
 from claimflow.llm.spelling import near_words, spelling_variants
 
 DRAW = random.Random(11)
@@ -75,6 +76,13 @@ def test_every_single_edit_is_found(spark):
     assert found == {(a, b) for a in words for b in words if one_edit(a, b)}
 
 
+def test_no_table_of_words_is_broadcast(spark):
+    words = stored(spark.createDataFrame([("kette", 9), ("ketten", 3)], "word string, n bigint"), "words")
+    variants = spelling_variants(spark.createDataFrame([(1, "kette " * 9 + "ketten " * 3, 1, "x")], SCHEMA))
+    for df in (near_words(words), variants):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 1, "x")]])
 def test_no_words(spark, rows):
     assert spelling_variants(spark.createDataFrame(rows, SCHEMA)).count() == 0

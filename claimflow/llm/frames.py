@@ -9,17 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimflow.sources.workspace import new_run_folder
+from claimflow.sources.tables import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later steps scan the table instead of recomputing it, also after executors are lost.
-    """
-    path = f"{new_run_folder(df.sparkSession, name)}/table"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["documents", "extend", "extended", "stored", "tokenizer_file", "without"]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

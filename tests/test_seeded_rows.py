@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from claimflow.operators.ordering import permute_columns, random_six_digit_keys, shuffle_rows
+from claimflow.operators.ordering import permute_columns, random_six_digit_keys, row_ordinal, shuffle_rows
 
 
 def test_positions_do_not_depend_on_partitioning(spark):
@@ -26,3 +26,9 @@ def test_repeated_rows_get_different_keys(spark):
     df = spark.createDataFrame([("1", "x")] * 50, "k string, v string")
     keys = [r.k for r in random_six_digit_keys(df, ["k"], 9).collect()]
     assert len(set(keys)) >= 49 and all(100_000 <= k <= 999_999 for k in keys)
+
+
+def test_numbering_does_not_move_rows_again(spark):
+    df = spark.createDataFrame([(i, "x") for i in range(40)], "id int, v string").repartition(4)
+    plan = row_ordinal(df)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning(_pid" not in plan.split("BroadcastExchange")[0]

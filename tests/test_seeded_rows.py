@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from claimflow.operators import ordering
 from claimflow.operators.ordering import permute_columns, random_six_digit_keys, row_ordinal, shuffle_rows
 
 
@@ -32,3 +33,20 @@ def test_numbering_does_not_move_rows_again(spark):
     df = spark.createDataFrame([(i, "x") for i in range(40)], "id int, v string").repartition(4)
     plan = row_ordinal(df)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning(_pid" not in plan.split("BroadcastExchange")[0]
+
+
+def test_permuting_sorts_no_other_columns(spark, monkeypatch):
+    sorted_columns = []
+    number_rows = ordering.number_rows
+
+    def seen(df, name, order=None):
+        if order:
+            sorted_columns.extend(df.columns)
+        return number_rows(df, name, order)
+
+    monkeypatch.setattr(ordering, "number_rows", seen)
+    rows = spark.range(60).selectExpr("id % 7 AS a", "id % 5 AS b", "id % 3 AS rest", "id AS other")
+    got = ordering.permute_columns(rows, ["a", "b"], 3)
+    for kept in (["a"], ["b"], ["rest", "other"]):
+        assert sorted(got.select(*kept).collect()) == sorted(rows.select(*kept).collect())
+    assert "a" in sorted_columns and not {"rest", "other"} & set(sorted_columns)

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimflow.sources.tables import materialize
 from claimflow.sources.workspace import new_run_folder
 
 
@@ -33,5 +32,13 @@ def recreate_table(spark: SparkSession, name: str, schema: StructType) -> DataFr
 
 
 def merge_table(name: str, merged: DataFrame) -> DataFrame:
-    """Replace the table ``name`` by rows that were derived from it."""
-    return replace_table(materialize(merged), name)
+    """Replace the table ``name`` by rows that were derived from it.
+
+    They are written once, to a folder of their own, before the table moves there.
+    """
+    spark = merged.sparkSession
+    path = f"{new_run_folder(spark, 'tables')}/{name.rsplit('.', 1)[-1]}"
+    merged.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=merged.schema)
+    return spark.table(name)

@@ -1,8 +1,9 @@
 """Catalog tables: replaced as a whole, shown through a view, recreated empty."""
 
 from claimflow.plans import claim_tables
-from claimflow.sources.catalog import publish, replace_table
+from claimflow.sources.catalog import merge_table, publish, replace_table
 from claimflow.sources.tables import read_table
+from claimflow.sources.workspace import list_dirs
 
 
 def test_a_rerun_replaces_all_rows_and_the_view_shows_them(spark):
@@ -38,3 +39,12 @@ def test_versions_outlive_a_training_and_the_alias_moves(spark):
     assert resolve_one(read_registry(spark, registry), "fraud", "champion") == (1, "/first")
     assert register_version(spark, registry, "fraud", "/second", ["champion"]) == 2
     assert resolve_one(read_registry(spark, registry), "fraud", "champion") == (2, "/second")
+
+
+def test_merged_rows_are_written_once(spark):
+    name = "merged_once"
+    replace_table(spark.range(3).toDF("n"), name)
+    kept = list_dirs(spark, spark.sparkContext.getCheckpointDir())
+    merged = merge_table(name, spark.table(name).unionByName(spark.range(3, 5).toDF("n")))
+    assert sorted(r.n for r in merged.collect()) == [0, 1, 2, 3, 4]
+    assert [d for d in list_dirs(spark, spark.sparkContext.getCheckpointDir()) if d.startswith("rdd-")] == [d for d in kept if d.startswith("rdd-")]
